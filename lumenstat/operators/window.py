@@ -45,12 +45,12 @@ def prefix_sum(df: DataFrame, order: str, value: str, out: str = "before", parti
     partitions (one row per partition, broadcast) are added.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(df.repartitionByRange(n, order).withColumn("_p", F.spark_partition_id()))
-    local = Window.partitionBy("_p").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = cut_lineage(df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()))
+    local = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(local), F.lit(0)))
-    totals = ranged.groupBy("_p").agg(F.sum(value).alias("_t"))
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_t"))
     # one row per partition
-    offsets = totals.select("_p", (F.sum("_t").over(Window.orderBy("_p")) - F.col("_t")).alias("_off"))
-    return with_local.join(F.broadcast(offsets), "_p").withColumn(out, F.col("_off") + F.col("_local")).drop(
-        "_p", "_local", "_off"
+    offsets = totals.select("_part", (F.sum("_t").over(Window.orderBy("_part")) - F.col("_t")).alias("_off"))
+    return with_local.join(F.broadcast(offsets), "_part").withColumn(out, F.col("_off") + F.col("_local")).drop(
+        "_part", "_local", "_off"
     )
