@@ -41,12 +41,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
         configured = tempfile.mkdtemp(prefix="lumenstat-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the reliable checkpoint folder and return it."""
+    """Materialize ``df`` into the reliable checkpoint folder and return a
+    DataFrame that reads it back, with a one-node logical plan.
+
+    The rows are cached while the checkpoint is written, so the plan is
+    computed once rather than once for the action and again for the write.
+    """
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
