@@ -129,32 +129,47 @@ def pagerank(vertices: DataFrame, edges: DataFrame, weight: str | None = None, r
     vertex keeps ``reset``.  Iterates until no rank moves by more than
     ``tol``.
     """
+    from pyspark import StorageLevel
+
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     und = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"), w.alias("w"))
     both = und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"), "w"))
     total = both.groupBy("u").agg(F.sum("w").alias("_W"))
+    ids = vertices.select("id").distinct()
+    # every vertex also sends its current rank to itself, flagged, so one
+    # join per round yields both the incoming mass and the previous rank
     share = cut_lineage(
-        both.join(total, "u").select("u", "v", (F.col("w") / F.col("_W")).alias("share")).repartition("u")
+        both.join(total, "u")
+        .select("u", "v", (F.col("w") / F.col("_W")).alias("share"), F.lit(False).alias("own"))
+        .unionByName(ids.select(F.col("id").alias("u"), F.col("id").alias("v"), F.lit(0.0).alias("share"),
+                                F.lit(True).alias("own")))
+        .repartition("u")
     )
-    state = cut_lineage(vertices.select("id").distinct().withColumn("r", F.lit(1.0)))
-    for _ in range(max_iter):
-        contrib = (
-            share.join(state.select(F.col("id").alias("u"), "r"), "u")
-            .groupBy("v")
-            .agg(F.sum(F.col("r") * F.col("share")).alias("_in"))
-        )
-        nxt = state.join(contrib.withColumnRenamed("v", "id"), "id", "left").select(
-            "id",
-            (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0))).alias("r"),
-            F.abs(F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0)) - F.col("r")).alias("_d"),
+    state = cut_lineage(ids.withColumn("r", F.lit(1.0)))
+    held = None
+    for i in range(max_iter):
+        msgs = share.join(state.select(F.col("id").alias("u"), "r"), "u")
+        agg = msgs.groupBy("v").agg(
+            F.sum(F.when(~F.col("own"), F.col("r") * F.col("share"))).alias("_in"),
+            F.max(F.when(F.col("own"), F.col("r"))).alias("_old"),
         )
-        nxt = cut_lineage(nxt)
+        new_r = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0))
+        nxt = agg.select(F.col("v").alias("id"), new_r.alias("r"), F.abs(new_r - F.col("_old")).alias("_d"))
+        # each round reads the previous one once, so the plan grows by one
+        # step per round; a reliable checkpoint every fifth round cuts it
+        nxt = cut_lineage(nxt) if (i + 1) % 5 == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
         delta = nxt.agg(F.max("_d")).first()[0]
+        if held is not None:
+            held.unpersist()
+        held = nxt
         state = nxt.select("id", "r")
         if delta is None or delta <= tol:
             break
     else:
         raise RuntimeError(f"pagerank did not converge in {max_iter} iterations")
+    state = cut_lineage(state)
+    if held is not None:
+        held.unpersist()
     return state.select("id", F.col("r").alias("pagerank"))
 
 
