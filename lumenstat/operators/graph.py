@@ -89,19 +89,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """Every edge points from a larger vertex to a root, every vertex has at
-    most one root, and no root has an edge of its own to a smaller vertex."""
-    upward = e.where(F.col("a") <= F.col("b")).select("a")
+    """Every vertex has at most one root and no root has an edge of its own
+    to a smaller vertex.  Edges always point from the larger vertex to the
+    smaller one (every step below keeps ``a > b``)."""
     centers = e.select(F.col("b").alias("a")).distinct()
     chained = e.select("a").join(centers, "a", "left_semi")
     shared = e.groupBy("a").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("a")
-    return upward.unionByName(chained).unionByName(shared).isEmpty()
+    return chained.unionByName(shared).isEmpty()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest vertex of u's
-    closed neighbourhood."""
-    sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    closed neighbourhood.  ``e`` is distinct with ``a > b``, so it and its
+    mirror are disjoint and their union needs no deduplication."""
+    sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     m = sym.groupBy("a").agg(F.min("b").alias("_m"))
     return (
         sym.join(m, "a")
@@ -113,7 +114,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and each of its smaller neighbours to the smallest of them."""
-    down = e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(F.col("a") != F.col("b"))
+    down = e
     m = down.groupBy("a").agg(F.min("b").alias("_m"))
     moved = down.join(m, "a").select(F.col("b").alias("a"), F.col("_m").alias("b")).where(F.col("a") != F.col("b"))
     own = m.select("a", F.col("_m").alias("b"))
