@@ -90,3 +90,13 @@ FROM d JOIN series s USING (series_id) JOIN cent c ON c.county = s.county AND c.
 WHERE d.measure = '03' AND d.value IS NOT NULL AND d.year IN (1990, 2000, 2010, 2017)
   AND d.state NOT IN ('02', '15', '72') AND c.lat IS NOT NULL AND c.lon IS NOT NULL
 """
+
+LABOR_STATE_RATE_TREND_SQL = f"""
+WITH {_DEC}, {_PAIRS},
+y AS (SELECT state, year, count(*) AS pairs,
+             CASE WHEN sum(labor_force) <> 0 THEN sum(rate * labor_force) / sum(labor_force) END AS weighted_rate
+      FROM pairs GROUP BY state, year)
+SELECT state, year, pairs, weighted_rate,
+       weighted_rate - lag(weighted_rate) OVER (PARTITION BY state ORDER BY year) AS change
+FROM y
+"""

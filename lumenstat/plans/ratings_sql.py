@@ -50,3 +50,11 @@ SELECT d.movie_id, m.title, CASE WHEN m.release_year <> -1 THEN m.release_year E
 FROM d LEFT JOIN movie_titles m USING (movie_id)
 GROUP BY d.movie_id, m.title, m.release_year
 """
+
+RATINGS_USER_ACTIVITY_SQL = "WITH " + _RATINGS + """,
+d AS (SELECT DISTINCT movie_id, user_id, rating, rating_date FROM r)
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies, min(rating_date) AS first_date,
+       max(rating_date) AS last_date, avg(rating) AS mean_rating,
+       avg(CASE WHEN rating = 5 THEN 1.0 ELSE 0.0 END) AS five_star_share
+FROM d GROUP BY user_id
+"""
