@@ -61,15 +61,18 @@ def _merge_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     kept.write.mode("overwrite").partitionBy("year").parquet(os.path.join(p["log"], f"batch={batch_id}"))
 
 
-def start_incremental_load(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1):
+def start_incremental_load(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int | None = None):
     """Start the stream over ``landing_dir``; returns the StreamingQuery.
 
-    Files are taken oldest first, ``files_per_batch`` at a time, with the
-    trigger that processes everything available and then stops.
+    Files are taken oldest first, at most ``files_per_batch`` per micro-batch
+    (no cap by default: the merge does not depend on how files are grouped),
+    with the trigger that processes everything available and then stops.
     """
+    reader = spark.readStream.schema(SCHEMAS["weather_obs"])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = (
-        spark.readStream.schema(SCHEMAS["weather_obs"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        reader
         .option("latestFirst", False)
         .option("recursiveFileLookup", True)
         .parquet(landing_dir)
@@ -82,7 +85,8 @@ def start_incremental_load(spark: SparkSession, landing_dir: str, state_dir: str
     )
 
 
-def run_until_caught_up(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> None:
+def run_until_caught_up(spark: SparkSession, landing_dir: str, state_dir: str,
+                        files_per_batch: int | None = None) -> None:
     """Process every file now in ``landing_dir`` and return."""
     q = start_incremental_load(spark, landing_dir, state_dir, files_per_batch)
     q.awaitTermination()
