@@ -160,3 +160,22 @@ def describe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.when(F.col(x) != 0, F.col(x)).alias(x) for x in ("height", "weight", "started")]
     )
     return describe_columns(c, ["height", "weight", "started"])
+
+
+def climb_route_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route (names normalized, unknown names left out): ascents,
+    distinct climbers, mean, lowest and highest grade, first and last year
+    with a known year."""
+    a = _ascents(spark, data_dir, "user_id", "grade_id", "year", "name").select(
+        route_name(F.col("name")).alias("route"), "user_id", "grade_id", "year"
+    ).where(F.col("route").isNotNull())
+    known = F.when(F.col("year") != 0, F.col("year"))
+    return a.groupBy("route").agg(
+        F.count(F.lit(1)).alias("ascents"),
+        F.count_distinct("user_id").alias("climbers"),
+        F.avg("grade_id").alias("mean_grade"),
+        F.min("grade_id").alias("min_grade"),
+        F.max("grade_id").alias("max_grade"),
+        F.min(known).alias("first_year"),
+        F.max(known).alias("last_year"),
+    )

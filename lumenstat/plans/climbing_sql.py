@@ -74,3 +74,11 @@ SELECT "column", count(v) AS count, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN
        min(v) AS min, max(v) AS max
 FROM l GROUP BY "column"
 """
+
+CLIMB_ROUTE_POPULARITY_SQL = "WITH " + _UNIQUE + r""",
+r AS (SELECT regexp_replace(name, '^\s+|\s+$', '', 'g') AS route, user_id, grade_id, year FROM a)
+SELECT route, count(*) AS ascents, count(DISTINCT user_id) AS climbers, avg(grade_id) AS mean_grade,
+       min(grade_id) AS min_grade, max(grade_id) AS max_grade,
+       min(CASE WHEN year <> 0 THEN year END) AS first_year, max(CASE WHEN year <> 0 THEN year END) AS last_year
+FROM r WHERE route NOT IN ('', '?') AND route IS NOT NULL GROUP BY route
+"""

@@ -559,3 +559,25 @@ def wx_monthly_rain_quantiles_approx(spark: SparkSession, data_dir: str, accurac
         (F.col("q")[0] / 10.0).alias("p25_mm"), (F.col("q")[1] / 10.0).alias("p50_mm"),
         (F.col("q")[2] / 10.0).alias("p75_mm"),
     )
+
+
+def wx_station_data_gaps(spark: SparkSession, data_dir: str,
+                         elements: Sequence[str] = ("TMAX", "TMIN", "PRCP")) -> DataFrame:
+    """Per station, year and element: clean readings, first and last reading
+    date, and the longest gap in days between successive readings (0 when
+    there is a single reading).  After deduplication a group holds at most
+    one reading per day, so each window partition is at most 366 rows."""
+    from pyspark.sql import Window
+
+    clean = _clean(spark, data_dir, elements=list(elements))
+    w = Window.partitionBy("station", "year", "element").orderBy("obs_date")
+    gaps = clean.select(
+        "station", "year", "element", "obs_date",
+        F.datediff("obs_date", F.lag("obs_date").over(w)).alias("gap"),
+    )
+    return gaps.groupBy("station", "year", "element").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_days"),
+    )

@@ -274,3 +274,13 @@ FROM (SELECT station, month, avg(CASE WHEN element = 'TMAX' THEN value END) AS t
       FROM m GROUP BY ALL) g
 LEFT JOIN med USING (station, month)
 """
+
+WX_STATION_DATA_GAPS_SQL = f"""
+WITH {_CLEAN},
+g AS (SELECT station, year, element, obs_date,
+             datediff('day', lag(obs_date) OVER (PARTITION BY station, year, element ORDER BY obs_date), obs_date) AS gap
+      FROM clean WHERE element IN ('TMAX', 'TMIN', 'PRCP'))
+SELECT station, year, element, count(*) AS readings, min(obs_date) AS first_date, max(obs_date) AS last_date,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY station, year, element
+"""

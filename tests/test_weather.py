@@ -38,6 +38,7 @@ CASES = [
     (W.wx_extreme_days, Q.WX_EXTREME_DAYS_SQL),
     (W.wx_rainy_days, Q.WX_RAINY_DAYS_SQL),
     (W.wx_monthly_climate, Q.WX_MONTHLY_CLIMATE_SQL),
+    (W.wx_station_data_gaps, Q.WX_STATION_DATA_GAPS_SQL),
 ]
 
 
