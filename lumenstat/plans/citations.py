@@ -89,11 +89,11 @@ def citation_terms_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _terms(spark, data_dir)
 
 
-def write_terms(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def write_terms(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Job: write the term table and the unparsable records."""
     terms, rejects = extract_terms(load(spark, data_dir, "citation_records"))
-    terms.write.mode("overwrite").parquet(f"{out_dir}/citation_terms")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/citation_rejects")
+    terms.write.mode(mode).parquet(f"{out_dir}/citation_terms")
+    rejects.write.mode(mode).parquet(f"{out_dir}/citation_rejects")
 
 
 def mode_members(terms: DataFrame, mode: str) -> DataFrame:
@@ -139,11 +139,11 @@ def term_cooccurrence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_term_graph(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def write_term_graph(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Job: write vertex and edge tables of both modes."""
     terms = _terms(spark, data_dir)
-    _per_mode(terms, lambda m: mode_graph(terms, m)[0]).write.mode("overwrite").parquet(f"{out_dir}/term_vertices")
-    _per_mode(terms, lambda m: mode_graph(terms, m)[1]).write.mode("overwrite").parquet(f"{out_dir}/term_edges")
+    _per_mode(terms, lambda m: mode_graph(terms, m)[0]).write.mode(mode).parquet(f"{out_dir}/term_vertices")
+    _per_mode(terms, lambda m: mode_graph(terms, m)[1]).write.mode(mode).parquet(f"{out_dir}/term_edges")
 
 
 def term_graph_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,9 @@ def ascent_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_clean_ascents(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def write_clean_ascents(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Job: write the cleaned ascent table."""
-    ascent_clean_load(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/ascents")
+    ascent_clean_load(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/ascents")
 
 
 def climb_profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,9 @@ def county_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_table(load(spark, data_dir, "county_wages"), load(spark, data_dir, "county_votes"))
 
 
-def write_county_features(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def write_county_features(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Job: write the feature table."""
-    county_features_build(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/county_features")
+    county_features_build(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/county_features")
 
 
 def kmeans_assign(features: DataFrame, k: int = 2, seed: int = 7, max_iter: int = 200) -> DataFrame:
@@ -133,11 +133,12 @@ def county_cluster_vote_agreement(spark: SparkSession, data_dir: str, ks: Sequen
     return out
 
 
-def write_cluster_assignments(spark: SparkSession, data_dir: str, out_dir: str, ks: Sequence[int] = (2, 3)) -> None:
+def write_cluster_assignments(spark: SparkSession, data_dir: str, out_dir: str, ks: Sequence[int] = (2, 3),
+                              mode: str = "errorifexists") -> None:
     """Job: write the cluster of each county for every k."""
     feats = county_features_build(spark, data_dir)
     for k in ks:
-        kmeans_assign(feats, k=k).write.mode("overwrite").parquet(f"{out_dir}/county_clusters_k{k}")
+        kmeans_assign(feats, k=k).write.mode(mode).parquet(f"{out_dir}/county_clusters_k{k}")
 
 
 def county_cluster_map(clusters: DataFrame, votes: DataFrame, zips: DataFrame) -> DataFrame:

@@ -146,14 +146,14 @@ def weather_ingest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir).select(*CLEAN_COLUMNS)
 
 
-def write_clean_daily(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def write_clean_daily(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Job: write the clean table partitioned by year under ``out_dir/clean``
     and the quarantined rows under ``out_dir/quarantine``."""
     obs = load(spark, data_dir, "weather_obs")
-    clean_observations(obs).select(*CLEAN_COLUMNS).write.mode("overwrite").partitionBy("year").parquet(
+    clean_observations(obs).select(*CLEAN_COLUMNS).write.mode(mode).partitionBy("year").parquet(
         f"{out_dir}/clean"
     )
-    quarantined_observations(obs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantined_observations(obs).write.mode(mode).parquet(f"{out_dir}/quarantine")
 
 
 def station_catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,9 +161,9 @@ def station_catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stations(spark, data_dir)
 
 
-def write_station_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def write_station_catalog(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Job: write the typed station table."""
-    _stations(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/stations")
+    _stations(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/stations")
 
 
 def daily_wide(clean: DataFrame) -> DataFrame:
@@ -194,11 +194,11 @@ def weather_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_wide(_clean(spark, data_dir, elements=("TMAX", "TMIN", "PRCP")))
 
 
-def write_daily_wide(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def write_daily_wide(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Job: write the wide daily table partitioned by year."""
-    weather_daily_wide(spark, data_dir).withColumn("year", F.year("obs_date")).write.mode(
-        "overwrite"
-    ).partitionBy("year").parquet(f"{out_dir}/daily_wide")
+    weather_daily_wide(spark, data_dir).withColumn("year", F.year("obs_date")).write.mode(mode).partitionBy(
+        "year"
+    ).parquet(f"{out_dir}/daily_wide")
 
 
 def wx_element_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ micro-batch to :func:`_merge_batch`, which
 * reduces the batch's good rows to one version per key (largest file year)
   and writes them to ``log/batch=<id>/year=<y>``.
 
-Both writes replace only the folder of their own batch id, so a batch that
-is re-run after a failure (Structured Streaming re-runs the last uncommitted
-batch with the same id) overwrites its own output instead of duplicating it.
+Both writes only append, tagged with the batch id (and the quarantine with an
+attempt id).  A batch re-run after a failure (Structured Streaming re-runs
+the last uncommitted batch with the same id) adds an identical second copy,
+which the readers fold away: versions merge by the same largest-file-year
+rule, and the quarantine reader keeps one attempt per batch.
 The stream's checkpoint records which files were consumed, so a restarted
 query resumes where it stopped.
 
@@ -27,6 +29,7 @@ files differently all converge to the same table as the batch job
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +50,12 @@ def _paths(state_dir: str) -> dict[str, str]:
 
 def _merge_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     p = _paths(state_dir)
-    quarantined_observations(batch).write.mode("overwrite").parquet(os.path.join(p["quarantine"], f"batch={batch_id}"))
+    attempt = uuid.uuid4().hex
+    # appends only: a re-run of the batch adds a second, identical attempt,
+    # which the readers fold away, so nothing written earlier is removed
+    quarantined_observations(batch).withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(
+        os.path.join(p["quarantine"], f"batch={batch_id}")
+    )
     version = F.struct("file_year", "value", "mflag", "sflag", "obs_time")
     kept = (
         good_observations(batch)
@@ -58,7 +66,7 @@ def _merge_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
             F.lit(None).cast("string").alias("qflag"), (F.col("obs_date") / 10000).cast("int").alias("year"),
         )
     )
-    kept.write.mode("overwrite").partitionBy("year").parquet(os.path.join(p["log"], f"batch={batch_id}"))
+    kept.write.mode("append").partitionBy("year").parquet(os.path.join(p["log"], f"batch={batch_id}"))
 
 
 def start_incremental_load(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int | None = None):
@@ -108,13 +116,18 @@ def read_clean_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Quality-failed rows, each batch counted once even if it was re-run:
+    of several committed attempts of a batch only the first is kept."""
     q = _paths(state_dir)["quarantine"]
-    return spark.read.schema(SCHEMAS["weather_obs"]).parquet(os.path.join(q, "batch=*"))
+    schema = SCHEMAS["weather_obs"].add("attempt", "string")
+    rows = spark.read.schema(schema).option("basePath", q).parquet(os.path.join(q, "batch=*"))
+    first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["batch", "attempt"], "left_semi").select(*RAW_COLUMNS)
 
 
-def compact(spark: SparkSession, state_dir: str, out_dir: str) -> None:
+def compact(spark: SparkSession, state_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Write the current clean table as a year-partitioned snapshot."""
-    read_clean_table(spark, state_dir).write.mode("overwrite").partitionBy("year").parquet(out_dir)
+    read_clean_table(spark, state_dir).write.mode(mode).partitionBy("year").parquet(out_dir)
 
 
 def weather_incremental_load(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
