@@ -17,32 +17,37 @@ from pyspark.sql import functions as F
 from lumenstat.session import cut_lineage
 
 
-def pair_edges(members: DataFrame, basket: str, item: str) -> DataFrame:
+def pair_edges(members: DataFrame, basket: str, item: str, by: Sequence[str] = ()) -> DataFrame:
     """Undirected co-occurrence edges: one row per unordered pair of distinct
     items sharing at least one basket, ``src < dst``, with ``weight`` = number
-    of baskets holding both.
+    of baskets holding both.  ``by`` names columns that separate independent
+    graphs (kept in the output); baskets are matched within them.
 
     Written as an equi-join of (basket, item) with itself on the basket, so
     the pairs of one basket are produced by the join operator (which adaptive
     execution splits when a basket is hot) and counted with a partial
     aggregation.
     """
-    m = members.select(F.col(basket).alias("_b"), F.col(item).alias("_i")).where(F.col("_i").isNotNull()).distinct()
-    a = m.select("_b", F.col("_i").alias("src"))
-    b = m.select("_b", F.col("_i").alias("dst"))
+    by = list(by)
+    m = members.select(*by, F.col(basket).alias("_b"), F.col(item).alias("_i")).where(
+        F.col("_i").isNotNull()
+    ).distinct()
+    a = m.select(*by, "_b", F.col("_i").alias("src"))
+    b = m.select(*by, "_b", F.col("_i").alias("dst"))
     return (
-        a.join(b, "_b")
+        a.join(b, [*by, "_b"])
         .where(F.col("src") < F.col("dst"))
-        .groupBy("src", "dst")
+        .groupBy(*by, "src", "dst")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
 
 
-def vertex_degrees(edges: DataFrame) -> DataFrame:
+def vertex_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(id, degree) for every vertex with at least one edge; edges are stored
     once per unordered pair, so each counts once at each end."""
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-    return ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+    by = list(by)
+    ends = edges.select(*by, F.explode(F.array("src", "dst")).alias("id"))
+    return ends.groupBy(*by, "id").agg(F.count(F.lit(1)).alias("degree"))
 
 
 def degree_histogram(degrees: DataFrame, width: int = 10, by: Sequence[str] = ()) -> DataFrame:

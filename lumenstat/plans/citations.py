@@ -28,6 +28,7 @@ from lumenstat.operators.graph import (
     pair_edges,
     vertex_degrees,
 )
+from lumenstat.session import cut_lineage
 from lumenstat.tables import load
 
 MODES = ("all", "major")
@@ -96,125 +97,127 @@ def write_terms(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "e
     rejects.write.mode(mode).parquet(f"{out_dir}/citation_rejects")
 
 
+def members_by_mode(terms: DataFrame) -> DataFrame:
+    """Distinct (mode, pmid, term): every term belongs to mode ``all``, and a
+    term flagged major in a citation also to mode ``major``.  Both graphs then
+    come out of one pipeline keyed by mode, from one parse of the records."""
+    modes = F.when(F.col("major"), F.array(F.lit("all"), F.lit("major"))).otherwise(F.array(F.lit("all")))
+    return terms.select(F.explode(modes).alias("mode"), "pmid", "term").distinct()
+
+
+def graph_by_mode(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(vertices ``mode, id``, edges ``mode, src, dst, weight``) of both modes."""
+    members = members_by_mode(terms)
+    vertices = members.select("mode", F.col("term").alias("id")).distinct()
+    return vertices, pair_edges(members, "pmid", "term", by=["mode"])
+
+
 def mode_members(terms: DataFrame, mode: str) -> DataFrame:
     """Distinct (pmid, term) of one mode."""
-    if mode == "major":
-        terms = terms.where("major")
-    elif mode != "all":
+    if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
-    return terms.select("pmid", "term").distinct()
+    return members_by_mode(terms).where(F.col("mode") == mode).select("pmid", "term")
 
 
 def mode_graph(terms: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
     """(vertices ``id``, edges ``src, dst, weight``) of one mode."""
-    members = mode_members(terms, mode)
-    vertices = members.select(F.col("term").alias("id")).distinct()
-    return vertices, pair_edges(members, "pmid", "term")
+    v, e = graph_by_mode(terms)
+    return v.where(F.col("mode") == mode).select("id"), e.where(F.col("mode") == mode).drop("mode")
+
 
+def _graphs_materialized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both modes' vertex and edge tables written once to the checkpoint
+    folder, for the iterative jobs that scan them many times."""
+    v, e = graph_by_mode(_terms(spark, data_dir))
+    return cut_lineage(v), cut_lineage(e)
 
-def _per_mode(terms: DataFrame, build) -> DataFrame:
+
+def _top_per_mode(per: DataFrame, order, k: int) -> DataFrame:
     out = None
     for mode in MODES:
-        part = build(mode).withColumn("mode", F.lit(mode))
+        part = top_k(per.where(F.col("mode") == mode), order, k)
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def citation_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per mode, the ``k`` terms listed by the most citations."""
-    terms = _terms(spark, data_dir)
-
-    def build(mode):
-        per = mode_members(terms, mode).groupBy("term").agg(F.count(F.lit(1)).alias("citations"))
-        return top_k(per, [F.col("citations").desc(), "term"], k)
-
-    return _per_mode(terms, build).select("mode", "rank", "term", "citations")
+    per = members_by_mode(_terms(spark, data_dir)).groupBy("mode", "term").agg(F.count(F.lit(1)).alias("citations"))
+    return _top_per_mode(per, [F.col("citations").desc(), "term"], k).select("mode", "rank", "term", "citations")
 
 
 def term_cooccurrence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mode, one row per unordered term pair sharing a citation."""
-    terms = _terms(spark, data_dir)
-    return _per_mode(terms, lambda m: mode_graph(terms, m)[1]).select(
-        "mode", "src", "dst", F.col("weight").alias("citations")
-    )
+    _, e = graph_by_mode(_terms(spark, data_dir))
+    return e.select("mode", "src", "dst", F.col("weight").alias("citations"))
 
 
 def write_term_graph(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Job: write vertex and edge tables of both modes."""
-    terms = _terms(spark, data_dir)
-    _per_mode(terms, lambda m: mode_graph(terms, m)[0]).write.mode(mode).parquet(f"{out_dir}/term_vertices")
-    _per_mode(terms, lambda m: mode_graph(terms, m)[1]).write.mode(mode).parquet(f"{out_dir}/term_edges")
+    v, e = _graphs_materialized(spark, data_dir)
+    v.write.mode(mode).parquet(f"{out_dir}/term_vertices")
+    e.write.mode(mode).parquet(f"{out_dir}/term_edges")
 
 
 def term_graph_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mode: vertices, possible pairs n(n-1)/2 and observed pairs."""
-    terms = _terms(spark, data_dir)
-    rows = None
-    for mode in MODES:
-        v, e = mode_graph(terms, mode)
-        nv = v.agg(F.count(F.lit(1)).alias("vertices")).withColumn("mode", F.lit(mode))
-        ne = e.agg(F.count(F.lit(1)).alias("edges")).withColumn("mode", F.lit(mode))
-        part = nv.join(ne, "mode")
-        rows = part if rows is None else rows.unionByName(part)
-    return rows.select(
+    v, e = graph_by_mode(_terms(spark, data_dir))
+    nv = v.groupBy("mode").agg(F.count(F.lit(1)).alias("vertices"))
+    ne = e.groupBy("mode").agg(F.count(F.lit(1)).alias("edges"))
+    return nv.join(ne, "mode", "left").select(
         "mode", "vertices",
         (F.col("vertices").cast("long") * (F.col("vertices") - 1) / 2).cast("long").alias("possible_pairs"),
-        "edges",
+        F.coalesce("edges", F.lit(0)).cast("long").alias("edges"),
     )
 
 
 def term_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mode, the number of distinct neighbours of each connected term."""
-    terms = _terms(spark, data_dir)
-    return _per_mode(terms, lambda m: vertex_degrees(mode_graph(terms, m)[1])).select(
-        "mode", F.col("id").alias("term"), "degree"
-    )
+    _, e = graph_by_mode(_terms(spark, data_dir))
+    return vertex_degrees(e, by=["mode"]).select("mode", F.col("id").alias("term"), "degree")
 
 
 def term_degree_histogram(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
     """Per mode, term degrees in bins of ``width``, empty bins included."""
-    terms = _terms(spark, data_dir)
-    return _per_mode(terms, lambda m: degree_histogram(vertex_degrees(mode_graph(terms, m)[1]), width)).select(
+    _, e = graph_by_mode(_terms(spark, data_dir))
+    return degree_histogram(vertex_degrees(e, by=["mode"]), width, by=["mode"]).select(
         "mode", "bin", "lo", "hi", F.col("count").alias("terms")
     )
 
 
 def term_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mode, the component of every term: its smallest reachable term."""
-    terms = _terms(spark, data_dir)
-
-    def build(mode):
-        v, e = mode_graph(terms, mode)
-        return connected_components(v, e)
-
-    return _per_mode(terms, build).select("mode", F.col("id").alias("term"), "component")
+    v, e = _graphs_materialized(spark, data_dir)
+    out = None
+    for mode in MODES:
+        comps = connected_components(
+            v.where(F.col("mode") == mode).select("id"), e.where(F.col("mode") == mode).drop("mode")
+        ).select(F.lit(mode).alias("mode"), F.col("id").alias("term"), "component")
+        out = comps if out is None else out.unionByName(comps)
+    return out
 
 
 def term_component_sizes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Per mode: number of components and the ``k`` largest, by size."""
-    comps = term_components(spark, data_dir)
-    sizes = comps.groupBy("mode", "component").agg(F.count(F.lit(1)).alias("size"))
-    out = None
-    for mode in MODES:
-        s = sizes.where(F.col("mode") == mode)
-        n = s.agg(F.count(F.lit(1)).alias("components")).withColumn("mode", F.lit(mode))
-        top = top_k(s, [F.col("size").desc(), "component"], k)
-        part = top.join(n, "mode")
-        out = part if out is None else out.unionByName(part)
-    return out.select("mode", "components", "rank", "component", "size")
+    sizes = term_components(spark, data_dir).groupBy("mode", "component").agg(F.count(F.lit(1)).alias("size"))
+    counts = sizes.groupBy("mode").agg(F.count(F.lit(1)).alias("components"))
+    top = _top_per_mode(sizes, [F.col("size").desc(), "component"], k)
+    return top.join(counts, "mode").select("mode", "components", "rank", "component", "size")
 
 
 def term_pagerank(spark: SparkSession, data_dir: str, k: int = 10, tol: float = 0.01) -> DataFrame:
     """Per mode, the ``k`` terms with the highest PageRank (each edge both
     ways, weight 1)."""
-    terms = _terms(spark, data_dir)
-
-    def build(mode):
-        v, e = mode_graph(terms, mode)
-        pr = pagerank(v, e, weight=None, tol=tol)
-        return top_k(pr, [F.col("pagerank").desc(), "id"], k)
-
-    return _per_mode(terms, build).select("mode", "rank", F.col("id").alias("term"), "pagerank")
+    v, e = _graphs_materialized(spark, data_dir)
+    out = None
+    for mode in MODES:
+        pr = pagerank(v.where(F.col("mode") == mode).select("id"), e.where(F.col("mode") == mode).drop("mode"),
+                      weight=None, tol=tol)
+        part = top_k(pr, [F.col("pagerank").desc(), "id"], k).select(
+            F.lit(mode).alias("mode"), "rank", F.col("id").alias("term"), "pagerank"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 DEFAULT_LANDMARKS = ("Subjects, Human", "Cohort Designs")
