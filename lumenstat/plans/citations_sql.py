@@ -1,6 +1,6 @@
 r"""Reference SQL (DuckDB dialect) for the citation term analyses.
 
-DuckDB has no XML reader, so the reference pulls ``DescriptorName`` elements
+DuckDB has no XML reader, so these statements pull ``DescriptorName`` elements
 out with regular expressions and decodes the five predefined XML entities;
 that suffices for well-formed records."""
 

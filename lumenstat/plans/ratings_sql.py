@@ -1,7 +1,7 @@
 r"""Reference SQL (DuckDB dialect) for the ratings analyses.
 
 The block structure is resolved with a window over each whole file, which is
-fine for a reference run on small tables."""
+fine for checking results on small tables."""
 
 _RATINGS = r"""
 t AS (SELECT file_name, line_no, line, regexp_replace(line, '^[ \r]+|[ \r]+$', '', 'g') AS txt FROM rating_lines),
