@@ -33,6 +33,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lumenstat.plans.weather import CLEAN_COLUMNS, clean_observations, good_observations, quarantined_observations
 from lumenstat.tables import SCHEMAS
@@ -119,7 +120,8 @@ def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """Quality-failed rows, each batch counted once even if it was re-run:
     of several committed attempts of a batch only the first is kept."""
     q = _paths(state_dir)["quarantine"]
-    schema = SCHEMAS["weather_obs"].add("attempt", "string")
+    # a new schema: StructType.add would change the shared one in place
+    schema = T.StructType([*SCHEMAS["weather_obs"].fields, T.StructField("attempt", T.StringType(), True)])
     rows = spark.read.schema(schema).option("basePath", q).parquet(os.path.join(q, "batch=*"))
     first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return rows.join(first, ["batch", "attempt"], "left_semi").select(*RAW_COLUMNS)
