@@ -21,7 +21,7 @@ empty result; further columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -156,24 +156,37 @@ def _compare(rows: list[tuple], threshold: float) -> list[tuple]:
     return [(rows[i][3], int(links[i]), rows[top(i)][3]) for i in np.flatnonzero(links)]
 
 
-def _links(groups: DataFrame, threshold: float) -> DataFrame:
-    """``code``, ``links`` and ``root`` from rows sorted by group."""
+def _by_slot(rows: DataFrame, handle: Callable[[list[tuple]], list[tuple]], schema: str) -> DataFrame:
+    """Bring the rows of each slot together and give them to ``handle``."""
+    names = [c.split()[0] for c in schema.split(", ")]
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, rows, found = None, [], []
+    def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        slot, held, found = None, [], []
         for frame in frames:
             for key, *row in frame.itertuples(index=False, name=None):
-                if key != group:
-                    if len(rows) > 1:
-                        found += _compare(rows, threshold)
-                    group, rows = key, []
-                rows.append(tuple(row))
-            yield pd.DataFrame(found, columns=["code", "links", "root"])
+                if key != slot:
+                    if len(held) > 1:
+                        found += handle(held)
+                    slot, held = key, []
+                held.append((*row, key))
+            yield pd.DataFrame(found, columns=names)
             found = []
-        if len(rows) > 1:
-            yield pd.DataFrame(_compare(rows, threshold), columns=["code", "links", "root"])
+        if len(held) > 1:
+            yield pd.DataFrame(handle(held), columns=names)
 
-    return groups.mapInPandas(compare, "code binary, links bigint, root binary")
+    return rows.repartition("slot").sortWithinPartitions("slot").mapInPandas(walk, schema)
+
+
+def _first_meetings(rows: list[tuple]) -> list[tuple]:
+    """``(slot, trie, block, code)`` of the texts that meet another one here
+    and in no earlier trie."""
+    trie = rows[0][0]
+    prefixes = np.array([r[2] for r in rows])
+    new = np.ones((len(rows), len(rows)), dtype=bool)
+    for t in range(trie):
+        new &= prefixes[:, None, t] != prefixes[None, :, t]
+    np.fill_diagonal(new, False)
+    return [(rows[i][4], trie, rows[i][1], rows[i][3]) for i in np.flatnonzero(new.any(axis=1))]
 
 
 def near_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
@@ -196,15 +209,16 @@ def near_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall
         .select(F.xxhash64("trie", "prefix", F.least("block", "other"), F.greatest("block", "other")).alias("slot"),
                 "trie", "block", "code")
     )
+    labelled_members = members.join(texts, "code").select("slot", "trie", "block", "prefixes", "code")
+    members = cut_lineage(_by_slot(labelled_members, _first_meetings, "slot bigint, trie int, block int, code binary"))
     wanted = cut_lineage(texts.join(members.select("code").distinct(), "code", "left_semi"))
     sources = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["text_id"])).select("code", "text")
-    groups = (
-        members.join(wanted.join(_window_sets(sources, words), "code"), "code")
-        .select("slot", "trie", "block", "prefixes", "code", "windows")
-        .repartition("slot")
-        .sortWithinPartitions("slot")
+    groups = members.join(wanted.join(_window_sets(sources, words), "code"), "code").select(
+        "slot", "trie", "block", "prefixes", "code", "windows"
+    )
+    links = cut_lineage(
+        _by_slot(groups, lambda rows: _compare(rows, threshold), "code binary, links bigint, root binary")
     )
-    links = cut_lineage(_links(groups, threshold))
 
     roots = connected_components(
         texts.select(F.col("code").alias("id")), links.select(F.col("code").alias("src"), F.col("root").alias("dst"))
@@ -223,4 +237,4 @@ def without_near_copies(docs: DataFrame, **params) -> DataFrame:
     """The rows of ``docs`` whose document gives its class the name: one
     document of every group of similar ones, and all others."""
     dropped = near_classes(docs, **params).where("doc_id != class_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
