@@ -158,5 +158,8 @@ def mixed_documents(docs: DataFrame, **params) -> DataFrame:
         F.sum("taken").alias("_taken"), F.sum("size").alias("_size")
     )
     copies = taken.where("_taken > 0").select("_taken_id", F.round(F.col("_taken") / F.col("_size")).cast("int").alias("_copies"))
-    found = docs.join(copies.where("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_taken_id")))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    copies = copies.where("_copies > 0")
+    each = F.explode(F.sequence(F.lit(1), copies["_copies"])).alias("copy")
+    columns = [docs[c].alias(f"column_{i}") for i, c in enumerate(docs.columns)]
+    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_taken_id"])).select(each, *columns)
+    return repeated.select(*[F.col(f"column_{i}").alias(c) for i, c in enumerate(docs.columns)])
