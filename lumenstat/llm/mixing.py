@@ -98,7 +98,7 @@ def apportion(parties: DataFrame, group: str, party: str, votes: str, seats: str
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, block_words: int = 64,
-        shard_words: int = 50_000_000, seed: int = 0) -> DataFrame:
+        shard_words: int = 5_000_000, seed: int = 0) -> DataFrame:
     """How many words the mix takes of every document: ``doc_id``, ``size``,
     ``source_size``, ``target`` and ``taken`` (repeats counted).
 
