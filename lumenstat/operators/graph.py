@@ -9,6 +9,7 @@ and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -67,23 +68,19 @@ def degree_histogram(degrees: DataFrame, width: int = 10, by: Sequence[str] = ()
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id reachable from each vertex.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) contract every component into
     a star around its smallest vertex in O(log^2 n) rounds, not one round per
     hop.  The loop stops when the edge set is a union of stars pointing at
-    their roots, which is an exact test; reaching ``max_rounds`` raises.
+    their roots, which is an exact test.
     """
     e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
     e = cut_lineage(e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = cut_lineage(_small_star(_large_star(e)))
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return (
         vertices.select("id")
@@ -127,13 +124,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, weight: str | None = None, reset: float = 0.15,
-             tol: float = 0.01, max_iter: int = 500) -> DataFrame:
+             tol: float = 0.01) -> DataFrame:
     """(id, pagerank): fixed point of ``r(v) = reset + (1 - reset) * sum over
     neighbours u of r(u) * w(u, v) / W(u)`` on an undirected graph (each edge
     used in both directions, ``W(u)`` the total weight at u; weight 1 when
     ``weight`` is None).  Ranks sum to the vertex count, not to 1; an isolated
-    vertex keeps ``reset``.  Iterates until no rank moves by more than
-    ``tol``.
+    vertex keeps ``reset``.
+
+    Each round shrinks the distance to the fixed point by ``1 - reset``, so the
+    loop ends once no rank moves by more than ``tol * reset`` of itself: what
+    all later rounds could still add is then below ``tol`` of the rank.
     """
     from pyspark import StorageLevel
 
@@ -149,18 +149,19 @@ def pagerank(vertices: DataFrame, edges: DataFrame, weight: str | None = None, r
         .select("u", "v", (F.col("w") / F.col("_W")).alias("share"), F.lit(False).alias("own"))
         .unionByName(ids.select(F.col("id").alias("u"), F.col("id").alias("v"), F.lit(0.0).alias("share"),
                                 F.lit(True).alias("own")))
-        .repartition("u")
     )
+    # cached by source vertex, so that no round moves or sorts the edges again
+    share = share.repartition("u").sortWithinPartitions("u").persist(StorageLevel.MEMORY_AND_DISK)
     state = cut_lineage(ids.withColumn("r", F.lit(1.0)))
     held = None
-    for i in range(max_iter):
+    for i in itertools.count():
         msgs = share.join(state.select(F.col("id").alias("u"), "r"), "u")
         agg = msgs.groupBy("v").agg(
             F.sum(F.when(~F.col("own"), F.col("r") * F.col("share"))).alias("_in"),
             F.max(F.when(F.col("own"), F.col("r"))).alias("_old"),
         )
         new_r = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0))
-        nxt = agg.select(F.col("v").alias("id"), new_r.alias("r"), F.abs(new_r - F.col("_old")).alias("_d"))
+        nxt = agg.select(F.col("v").alias("id"), new_r.alias("r"), (F.abs(new_r - F.col("_old")) / new_r).alias("_d"))
         # each round reads the previous one once, so the plan grows by one
         # step per round; a reliable checkpoint every fifth round cuts it
         nxt = cut_lineage(nxt) if (i + 1) % 5 == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
@@ -169,17 +170,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, weight: str | None = None, r
             held.unpersist()
         held = nxt
         state = nxt.select("id", "r")
-        if delta is None or delta <= tol:
+        if delta is None or delta <= tol * reset:
             break
-    else:
-        raise RuntimeError(f"pagerank did not converge in {max_iter} iterations")
     state = cut_lineage(state)
-    if held is not None:
-        held.unpersist()
+    held.unpersist()
+    share.unpersist()
     return state.select("id", F.col("r").alias("pagerank"))
 
 
-def bfs_hops(vertices: DataFrame, edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(vertices: DataFrame, edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(id, source, hops): fewest edges from each source (column ``source``,
     an id) to every vertex it reaches, by a frontier-at-a-time breadth-first
     search over all sources at once.  Unreached vertices have no row."""
@@ -193,8 +192,6 @@ def bfs_hops(vertices: DataFrame, edges: DataFrame, sources: DataFrame, max_roun
     hop = 0
     while not frontier.isEmpty():
         hop += 1
-        if hop > max_rounds:
-            raise RuntimeError("breadth-first search exceeded its round limit")
         reached = frontier.join(adj, "id").select(F.col("nbr").alias("id"), "source").distinct()
         new = reached.join(visited.select("id", "source"), ["id", "source"], "left_anti")
         new = cut_lineage(new)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenstat.operators.aggregate import top_k
@@ -33,29 +33,31 @@ from lumenstat.tables import load
 
 MODES = ("all", "major")
 
-RECORD_SCHEMA = (
-    "PMID STRUCT<_VALUE: STRING>, "
-    "MeshHeadingList STRUCT<MeshHeading: ARRAY<STRUCT<DescriptorName: STRUCT<_VALUE: STRING, _MajorTopicYN: STRING>>>>, "
-    "_corrupt_record STRING"
-)
+RECORD_SCHEMA = "PMID STRUCT<_VALUE: STRING>, _corrupt_record STRING"
+MAJOR = '@MajorTopicYN="Y"'
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Each record parsed: file_name, record_no, pmid, headings, corrupt."""
+    """Each record parsed: file_name, record_no, pmid, corrupt, and the names
+    of its descriptors at any depth, ``major`` and ``minor``."""
     parsed = records.select(
         "file_name",
         "record_no",
+        "record_xml",
         F.from_xml(
             "record_xml", RECORD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
         ).alias("x"),
     )
     pmid = F.trim(F.col("x.PMID._VALUE")).try_cast("long")
+    corrupt = F.col("x._corrupt_record").isNotNull() | pmid.isNull()
+
+    def names(condition: str) -> Column:
+        # paths are only evaluated on records that parse
+        return F.when(~corrupt, F.xpath("record_xml", F.lit(f"//DescriptorName[{condition}]/text()")))
+
     return parsed.select(
-        "file_name",
-        "record_no",
-        pmid.alias("pmid"),
-        F.coalesce(F.col("x.MeshHeadingList.MeshHeading"), F.array()).alias("headings"),
-        (F.col("x._corrupt_record").isNotNull() | pmid.isNull()).alias("corrupt"),
+        "file_name", "record_no", pmid.alias("pmid"), corrupt.alias("corrupt"),
+        names(MAJOR).alias("major"), names(f"not({MAJOR})").alias("minor"),
     )
 
 
@@ -64,17 +66,14 @@ def extract_terms(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     file_name, record_no of records that do not parse or carry no PMID."""
     parsed = parse_records(records)
     rejects = parsed.where("corrupt").select("file_name", "record_no")
-    heading = F.explode("headings").alias("h")
+    def flag(names: str, major: bool) -> Column:
+        return F.transform(names, lambda n: F.struct(n.alias("name"), F.lit(major).alias("major")))
+
     terms = (
         parsed.where(~F.col("corrupt"))
-        .select("pmid", heading)
-        .select(
-            "pmid",
-            F.regexp_replace(F.col("h.DescriptorName._VALUE"), r"^\s+|\s+$", "").alias("term"),
-            (F.col("h.DescriptorName._MajorTopicYN") == "Y").alias("major"),
-        )
-        .where(F.col("term").isNotNull() & (F.length("term") > 0))
-        .select("pmid", "term", F.coalesce("major", F.lit(False)).alias("major"))
+        .select("pmid", F.explode(F.concat(flag("major", True), flag("minor", False))).alias("d"))
+        .select("pmid", F.regexp_replace("d.name", r"^\s+|\s+$", "").alias("term"), "d.major")
+        .where(F.length("term") > 0)
         .distinct()
     )
     return terms, rejects
@@ -166,7 +165,7 @@ def term_graph_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ne = e.groupBy("mode").agg(F.count(F.lit(1)).alias("edges"))
     return nv.join(ne, "mode", "left").select(
         "mode", "vertices",
-        (F.col("vertices").cast("long") * (F.col("vertices") - 1) / 2).cast("long").alias("possible_pairs"),
+        F.expr("vertices * (vertices - 1) div 2").alias("possible_pairs"),
         F.coalesce("edges", F.lit(0)).cast("long").alias("edges"),
     )
 
@@ -186,8 +185,14 @@ def term_degree_histogram(spark: SparkSession, data_dir: str, width: int = 10) -
 
 
 def term_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per mode, the component of every term: its smallest reachable term."""
-    v, e = _graphs_materialized(spark, data_dir)
+    """Per mode, the component of every term: its smallest reachable term.
+
+    Linking each term to the smallest one of its citation connects the same
+    terms as all pairs would, with one edge per term and citation."""
+    members = cut_lineage(members_by_mode(_terms(spark, data_dir)))
+    first = members.groupBy("mode", "pmid").agg(F.min("term").alias("src"))
+    v = members.select("mode", F.col("term").alias("id"))
+    e = members.join(first, ["mode", "pmid"]).select("mode", "src", F.col("term").alias("dst"))
     out = None
     for mode in MODES:
         comps = connected_components(

@@ -29,7 +29,7 @@ def unique_votes(votes: DataFrame, drop_states: Sequence[str] = ("AK",)) -> Data
     """One row per county FIPS (the first by ``per_dem`` descending when a code
     repeats), states in ``drop_states`` removed."""
     cols = [c for c in votes.columns if c != "combined_fips"]
-    kept = votes.where(~F.col("state_abbr").isin(list(drop_states)))
+    kept = votes.where(~F.coalesce(F.col("state_abbr").isin(list(drop_states)), F.lit(False)))
     best = kept.groupBy("combined_fips").agg(
         F.max_by(F.struct(*cols), F.struct(F.col("per_dem"), *[F.col(c) for c in cols])).alias("_v")
     )
@@ -57,7 +57,7 @@ def write_county_features(spark: SparkSession, data_dir: str, out_dir: str, mode
     county_features_build(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/county_features")
 
 
-def kmeans_assign(features: DataFrame, k: int = 2, seed: int = 7, max_iter: int = 200) -> DataFrame:
+def kmeans_assign(features: DataFrame, k: int = 2, seed: int = 7) -> DataFrame:
     """(fips, cluster): rows with a null feature dropped, each feature row
     scaled to unit Euclidean length, then k-means run to convergence."""
     from pyspark.ml.clustering import KMeans
@@ -69,7 +69,7 @@ def kmeans_assign(features: DataFrame, k: int = 2, seed: int = 7, max_iter: int
     # the iterations rescan the input, so it is cached for the fit only
     cached = vec.persist()
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+        model = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-9, featuresCol="features",
                        predictionCol="cluster").fit(cached)
     finally:
         cached.unpersist()
