@@ -581,3 +581,128 @@ def wx_station_data_gaps(spark: SparkSession, data_dir: str,
         F.max("obs_date").alias("last_date"),
         F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_days"),
     )
+
+
+# --------------------------------------------------------------------------
+# records, places, errors and trends
+
+# Lowest and highest air temperature ever recorded, in tenths of a degree.
+COLDEST_EVER, HOTTEST_EVER = -892, 567
+
+
+def wx_country_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hottest, coldest and wettest clean reading of each country, with
+    its station and date; ties go to the smallest station, then the earliest
+    date."""
+    clean = _clean(spark, data_dir, elements=("TMAX", "TMIN", "PRCP"))
+    record = (
+        F.when(F.col("element") == "TMAX", "hottest").when(F.col("element") == "TMIN", "coldest").otherwise("wettest")
+    )
+    # the smallest struct is the record, so each mapper keeps one row a group
+    order = F.when(F.col("element") == "TMIN", F.col("value")).otherwise(-F.col("value"))
+    best = clean.groupBy(F.substring("station", 1, 2).alias("country"), record.alias("record")).agg(
+        F.min(F.struct(order.alias("order"), "station", "obs_date", "value")).alias("best")
+    )
+    names = _stations(spark, data_dir).groupBy("station").agg(F.min("name").alias("name"))
+    return best.select("country", "record", "best.station", "best.obs_date", "best.value").join(
+        names, "station", "left"
+    ).select("country", "record", "station", "name", "obs_date", (F.col("value") / 10.0).alias("value"))
+
+
+def wx_place_history(spark: SparkSession, data_dir: str, state: str = "TX", name_part: str = "SAN") -> DataFrame:
+    """Per year, over the stations of ``state`` whose name contains
+    ``name_part``: stations with a TMAX, the largest rise between a station's
+    successive readings of the year, and the correlation of TMAX and PRCP over
+    the station-days with both."""
+    from pyspark.sql import Window
+
+    places = _stations(spark, data_dir).where((F.col("state") == state) & F.col("name").contains(name_part))
+    obs = load(spark, data_dir, "weather_obs").join(places.select("station"), "station", "left_semi")
+    days = daily_wide(clean_observations(obs.where(F.col("element").isin("TMAX", "PRCP")))).withColumn(
+        "year", F.year("obs_date")
+    )
+    # one station's readings of one year
+    earlier = Window.partitionBy("station", "year").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
+    tenths = F.round(F.col("tmax_c") * 10).cast("int")
+    days = days.withColumn("tmax", tenths)
+    days = days.withColumn("rise", F.col("tmax") - F.last("tmax", ignorenulls=True).over(earlier))
+    both = F.col("tmax").isNotNull() & F.col("prcp_mm").isNotNull()
+    return (
+        days.groupBy("year")
+        .agg(
+            F.count_distinct(F.when(F.col("tmax").isNotNull(), F.col("station"))).alias("stations"),
+            (F.max("rise") / 10.0).alias("rise_c"),
+            F.count_if(both).alias("days"),
+            safe_corr("tmax_c", "prcp_mm").alias("r"),
+        )
+        .where(F.col("stations") > 0)
+    )
+
+
+def wx_suspect_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days whose clean temperatures cannot be true: a minimum above
+    the maximum, or a reading beyond the world's records."""
+    days = (
+        _clean(spark, data_dir, elements=("TMAX", "TMIN"))
+        .groupBy("station", "obs_date")
+        .agg(
+            F.max(F.when(F.col("element") == "TMAX", F.col("value"))).alias("tmax"),
+            F.max(F.when(F.col("element") == "TMIN", F.col("value"))).alias("tmin"),
+        )
+    )
+    highest, lowest = F.greatest("tmax", "tmin"), F.least("tmax", "tmin")
+    return days.select(
+        "station", "obs_date", (F.col("tmax") / 10.0).alias("tmax_c"), (F.col("tmin") / 10.0).alias("tmin_c"),
+        F.coalesce(F.col("tmin") > F.col("tmax"), F.lit(False)).alias("crossed"),
+        ((highest > HOTTEST_EVER) | (lowest < COLDEST_EVER)).alias("beyond_record"),
+    ).where("crossed OR beyond_record")
+
+
+def wx_yearly_anomaly(spark: SparkSession, data_dir: str, first: int = 1981, last: int = 2010) -> DataFrame:
+    """Per year and element, how far readings lie on average from the normal
+    of their own station and calendar month (its mean over the years ``first``
+    to ``last``).  Readings without a normal are left out.
+
+    Readings are summed per station, month and year first, so the normals are
+    taken over at most one row a year."""
+    from pyspark.sql import Window
+
+    monthly = (
+        _clean(spark, data_dir, elements=("TMAX", "TMIN"))
+        .groupBy("station", "element", F.month("obs_date").alias("month"), "year")
+        .agg(F.count("value").alias("n"), F.sum("value").alias("total"))
+    )
+    own = Window.partitionBy("station", "element", "month")
+    in_period = F.col("year").between(first, last)
+    normal = F.try_divide(F.sum(F.when(in_period, F.col("total"))).over(own), F.sum(F.when(in_period, F.col("n"))).over(own))
+    return (
+        monthly.withColumn("normal", normal)
+        .where(F.col("normal").isNotNull())
+        .groupBy("year", "element")
+        .agg(
+            F.count_distinct("station").alias("stations"),
+            F.sum("n").alias("readings"),
+            (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n") / 10.0).alias("anomaly_c"),
+        )
+    )
+
+
+# Order of the fields in a yearly observation file, which has no header.
+YEARLY_FILE_SCHEMA = (
+    "station string, obs_date int, element string, value int, mflag string, qflag string, sflag string, obs_time string"
+)
+
+
+def yearly_file_summary(obs: DataFrame) -> DataFrame:
+    """Rows, stations, date span, failed and missing readings and the sum of
+    the others, for each ``file_year`` of the rows as delivered."""
+    missing = F.col("value") == MISSING_VALUE
+    return obs.groupBy("file_year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("station").alias("stations"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.count("qflag").alias("failed"),
+        F.count_if(missing).alias("missing"),
+        F.sum(F.when(~missing, F.col("value"))).alias("value_sum"),
+    )

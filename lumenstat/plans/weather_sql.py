@@ -284,3 +284,54 @@ SELECT station, year, element, count(*) AS readings, min(obs_date) AS first_date
        CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
 FROM g GROUP BY station, year, element
 """
+
+WX_COUNTRY_RECORDS_SQL = f"""
+WITH {_CLEAN}, {_STATIONS},
+r AS (SELECT substr(station, 1, 2) AS country, station, obs_date, value,
+             CASE element WHEN 'TMAX' THEN 'hottest' WHEN 'TMIN' THEN 'coldest' ELSE 'wettest' END AS record
+      FROM clean WHERE element IN ('TMAX', 'TMIN', 'PRCP')),
+o AS (SELECT *, row_number() OVER (PARTITION BY country, record ORDER BY
+               CASE WHEN record = 'coldest' THEN value ELSE -value END, station, obs_date) AS rn FROM r)
+SELECT country, record, station, (SELECT min(name) FROM stations s WHERE s.station = o.station) AS name,
+       obs_date, value / 10.0 AS value
+FROM o WHERE rn = 1
+"""
+
+WX_PLACE_HISTORY_SQL = f"""
+WITH {_CLEAN}, {_STATIONS},
+own AS (SELECT * FROM clean WHERE station IN (SELECT station FROM stations WHERE state = 'TX' AND name LIKE '%SAN%')),
+t AS (SELECT station, obs_date, year, value,
+             value - lag(value) OVER (PARTITION BY station, year ORDER BY obs_date) AS rise
+      FROM own WHERE element = 'TMAX'),
+b AS (SELECT t.year, t.value AS tmax, p.value AS prcp FROM t JOIN own p USING (station, obs_date) WHERE p.element = 'PRCP'),
+c AS (SELECT year, count(*) AS days,
+             CASE WHEN stddev_pop(tmax) > 0 AND stddev_pop(prcp) > 0 THEN corr(tmax, prcp) END AS r FROM b GROUP BY year)
+SELECT year, count(DISTINCT station) AS stations, max(rise) / 10.0 AS rise_c, coalesce(any_value(days), 0) AS days,
+       any_value(r) AS r
+FROM t LEFT JOIN c USING (year) GROUP BY year
+"""
+
+WX_SUSPECT_DAYS_SQL = f"""
+WITH {_CLEAN},
+d AS (SELECT station, obs_date, max(value) FILTER (element = 'TMAX') / 10.0 AS tmax_c,
+             max(value) FILTER (element = 'TMIN') / 10.0 AS tmin_c
+      FROM clean WHERE element IN ('TMAX', 'TMIN') GROUP BY ALL)
+SELECT *, coalesce(tmin_c > tmax_c, false) AS crossed,
+       coalesce(tmax_c > 56.7 OR tmax_c < -89.2, false) OR coalesce(tmin_c > 56.7 OR tmin_c < -89.2, false) AS beyond_record
+FROM d WHERE crossed OR beyond_record
+"""
+
+WX_YEARLY_ANOMALY_SQL = f"""
+WITH {_CLEAN},
+t AS (SELECT *, month(obs_date) AS month FROM clean WHERE element IN ('TMAX', 'TMIN')),
+normals AS (SELECT station, element, month, avg(value) AS normal FROM t WHERE year BETWEEN 1981 AND 2010 GROUP BY ALL)
+SELECT year, element, count(DISTINCT station) AS stations, count(*) AS readings, avg(value - normal) / 10 AS anomaly_c
+FROM t JOIN normals USING (station, element, month) GROUP BY year, element
+"""
+
+YEARLY_FILE_SUMMARY_SQL = """
+SELECT file_year, count(*) AS rows, count(DISTINCT station) AS stations, min(obs_date) AS first_date,
+       max(obs_date) AS last_date, count(qflag) AS failed, count(*) FILTER (value = -9999) AS missing,
+       CAST(sum(value) FILTER (value <> -9999) AS BIGINT) AS value_sum
+FROM weather_obs GROUP BY file_year
+"""

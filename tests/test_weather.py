@@ -39,6 +39,10 @@ CASES = [
     (W.wx_rainy_days, Q.WX_RAINY_DAYS_SQL),
     (W.wx_monthly_climate, Q.WX_MONTHLY_CLIMATE_SQL),
     (W.wx_station_data_gaps, Q.WX_STATION_DATA_GAPS_SQL),
+    (W.wx_country_records, Q.WX_COUNTRY_RECORDS_SQL),
+    (W.wx_place_history, Q.WX_PLACE_HISTORY_SQL),
+    (W.wx_suspect_days, Q.WX_SUSPECT_DAYS_SQL),
+    (W.wx_yearly_anomaly, Q.WX_YEARLY_ANOMALY_SQL),
 ]
 
 
