@@ -214,15 +214,51 @@ def term_pagerank(spark: SparkSession, data_dir: str, k: int = 10, tol: float =
     """Per mode, the ``k`` terms with the highest PageRank (each edge both
     ways, weight 1)."""
     v, e = _graphs_materialized(spark, data_dir)
-    out = None
-    for mode in MODES:
-        pr = pagerank(v.where(F.col("mode") == mode).select("id"), e.where(F.col("mode") == mode).drop("mode"),
-                      weight=None, tol=tol)
-        part = top_k(pr, [F.col("pagerank").desc(), "id"], k).select(
-            F.lit(mode).alias("mode"), "rank", F.col("id").alias("term"), "pagerank"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    ranks = pagerank(*_one_graph(v, e), tol=tol).select("id.mode", "id.term", "pagerank")
+    return _top_per_mode(ranks, [F.col("pagerank").desc(), "term"], k).select("mode", "rank", "term", "pagerank")
+
+
+def _one_graph(vertices: DataFrame, edges: DataFrame, *kinds: tuple[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The graphs of all modes as separate parts of one, so that one loop ranks
+    them all.  Each of ``kinds``, a name and an edge weight, adds its own copy."""
+    kinds = kinds or (("", F.lit(1)),)
+    names = F.explode(F.array(*[F.lit(name) for name, _ in kinds])).alias("kind")
+    weights = F.inline(F.array(*[F.struct(F.lit(name).alias("kind"), w.cast("double").alias("w")) for name, w in kinds]))
+
+    def key(term: str) -> Column:
+        return F.struct("kind", "mode", F.col(term).alias("term"))
+
+    ids = vertices.select("mode", "id", names).select(key("id").alias("id"))
+    links = edges.select("mode", "src", "dst", weights).select(key("src").alias("src"), key("dst").alias("dst"), "w")
+    return ids, links.withColumnRenamed("w", "weight")
+
+
+def _places(ranks: DataFrame, value: str, out: str) -> DataFrame:
+    """(mode, term, ``value``, ``out``): each term's place in its mode by
+    descending ``value``, ties to the smaller term, numbered over sorted
+    partitions rather than in one task a mode."""
+    order = F.struct("mode", (-F.col(value)).alias("down"), "term")
+    numbered = dense_ids(ranks.select(order.alias("place")), "place", out="n")
+    first = numbered.groupBy(F.col("place.mode").alias("mode")).agg(F.min("n").alias("first"))
+    return numbered.select("place.mode", "place.term", (-F.col("place.down")).alias(value), "n").join(
+        F.broadcast(first), "mode"  # one row a mode
+    ).select("mode", "term", value, (F.col("n") - F.col("first") + 1).cast("int").alias(out))
+
+
+def term_pagerank_weighted(spark: SparkSession, data_dir: str, tol: float = 0.01) -> DataFrame:
+    """Per mode and term, PageRank with edges weighted by shared citations
+    next to PageRank with equal edges, and the term's place by each."""
+    v, e = _graphs_materialized(spark, data_dir)
+    both = _one_graph(v, e, ("weighted", F.col("weight")), ("equal", F.lit(1)))
+    ranks = pagerank(*both, weight="weight", tol=tol).select("id.kind", "id.mode", "id.term", "pagerank")
+    weighted = _places(ranks.where("kind = 'weighted'"), "pagerank", "rank")
+    equal = _places(
+        ranks.where("kind = 'equal'").withColumnRenamed("pagerank", "unweighted_pagerank"), "unweighted_pagerank",
+        "unweighted_rank",
+    )
+    return weighted.join(equal, ["mode", "term"]).select(
+        "mode", "term", "pagerank", "rank", "unweighted_pagerank", "unweighted_rank"
+    )
 
 
 DEFAULT_LANDMARKS = ("Subjects, Human", "Cohort Designs")

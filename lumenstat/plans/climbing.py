@@ -179,3 +179,31 @@ def climb_route_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(known).alias("first_year"),
         F.max(known).alias("last_year"),
     )
+
+
+def climb_progress_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of experience (0 in the year of the first ascent): climbers
+    still active, their mean best grade so far and its mean gain since the
+    first year.  Years without ascents between two with some count as active."""
+    from pyspark.sql import Window
+
+    yearly = (
+        _ascents(spark, data_dir, "user_id", "grade_id", "year")
+        .where(F.col("year") != 0)
+        .groupBy("user_id", "year")
+        .agg(F.max("grade_id").alias("grade"))
+    )
+    # one climber's years, at most one row each
+    own = Window.partitionBy("user_id").orderBy("year")
+    start = F.first("year").over(own)
+    # each best holds until the year before the climber's next one with ascents
+    held = yearly.select(
+        F.sequence(F.col("year") - start, F.coalesce(F.lead("year").over(own) - 1, F.col("year")) - start).alias("years"),
+        F.max("grade").over(own).alias("best"),
+        F.first("grade").over(own).alias("first_best"),
+    )
+    return held.select(F.explode("years").alias("experience"), "best", "first_best").groupBy("experience").agg(
+        F.count(F.lit(1)).alias("climbers"),
+        F.avg("best").alias("mean_best"),
+        F.avg(F.col("best") - F.col("first_best")).alias("mean_gain"),
+    )

@@ -82,3 +82,13 @@ SELECT route, count(*) AS ascents, count(DISTINCT user_id) AS climbers, avg(grad
        min(CASE WHEN year <> 0 THEN year END) AS first_year, max(CASE WHEN year <> 0 THEN year END) AS last_year
 FROM r WHERE route NOT IN ('', '?') AND route IS NOT NULL GROUP BY route
 """
+
+CLIMB_PROGRESS_CURVE_SQL = "WITH " + _UNIQUE + """,
+span AS (SELECT user_id, min(year) AS first, max(year) AS last FROM a WHERE year <> 0 GROUP BY user_id),
+active AS (SELECT user_id, first, unnest(range(0, last - first + 1)) AS experience FROM span),
+best AS (SELECT t.user_id, t.experience, max(a.grade_id) AS best
+         FROM active t JOIN a ON a.user_id = t.user_id AND a.year <> 0 AND a.year <= t.first + t.experience GROUP BY ALL)
+SELECT CAST(b.experience AS INTEGER) AS experience, count(*) AS climbers, avg(b.best) AS mean_best,
+       avg(b.best - s.best) AS mean_gain
+FROM best b JOIN best s ON s.user_id = b.user_id AND s.experience = 0 GROUP BY b.experience
+"""

@@ -100,3 +100,18 @@ SELECT state, year, pairs, weighted_rate,
        weighted_rate - lag(weighted_rate) OVER (PARTITION BY state ORDER BY year) AS change
 FROM y
 """
+
+LABOR_AREA_PERIOD_WIDE_SQL = """
+WITH v AS (SELECT trim(series_id) AS sid, year, period,
+                  CASE WHEN count(value) = count(*) AND min(value) = max(value) THEN min(value) END AS value
+           FROM labor_obs GROUP BY ALL),
+w AS (SELECT substr(sid, 1, 18) AS area_key, year, period, substr(sid, 6, 2) AS state_code,
+             max(value) FILTER (substr(sid, 19, 2) = '03') AS rate,
+             max(value) FILTER (substr(sid, 19, 2) = '04') AS unemployed,
+             max(value) FILTER (substr(sid, 19, 2) = '05') AS employed,
+             max(value) FILTER (substr(sid, 19, 2) = '06') AS labor_force
+      FROM v GROUP BY ALL)
+SELECT *, CASE WHEN labor_force <> 0 THEN 100 * unemployed / labor_force END AS computed_rate,
+       unemployed + employed = labor_force AS adds_up
+FROM w
+"""

@@ -58,3 +58,17 @@ SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies, min(rat
        avg(CASE WHEN rating = 5 THEN 1.0 ELSE 0.0 END) AS five_star_share
 FROM d GROUP BY user_id
 """
+
+RATINGS_SIMILAR_MOVIES_SQL = "WITH " + _RATINGS + """,
+latest AS (SELECT user_id, movie_id, rating FROM r
+           QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rating_date DESC, rating DESC) = 1),
+fans AS (SELECT user_id, movie_id FROM latest WHERE rating = 5),
+n AS (SELECT movie_id, count(*) AS n FROM fans GROUP BY movie_id),
+s AS (SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS shared
+      FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+j AS (SELECT s.*, shared / (na.n + nb.n - shared) AS similarity
+      FROM s JOIN n na ON na.movie_id = s.movie_id JOIN n nb ON nb.movie_id = s.similar_id),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank FROM j)
+SELECT k.movie_id, rank, similar_id, shared, similarity, (SELECT min(title) FROM movie_titles t WHERE t.movie_id = similar_id) AS title
+FROM k WHERE rank <= 5
+"""

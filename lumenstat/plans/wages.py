@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lumenstat.functions.numeric import to_double, to_long
 from lumenstat.functions.strings import drop_last_word
 from lumenstat.operators.aggregate import top_k
-from lumenstat.plans.labor import centroids
+from lumenstat.plans.labor import LABOR_FORCE, RATE, agreed_value, centroids
 from lumenstat.tables import load
 
 # Wage columns used as clustering features, in vector order.
@@ -183,3 +183,52 @@ def wage_top_industries_by_wages(spark: SparkSession, data_dir: str, level: str
     return top_k(per, [F.col("total_wages").desc(), "industry_code"], k).select(
         "rank", "industry_code", F.col("total_wages").cast("long").alias("total_wages")
     )
+
+
+# A county's series id: prefix, five-digit county code, zeros, measure code.
+COUNTY_SERIES = r"^LAUCN([0-9]{5})0{8}([0-9]{2})$"
+ANNUAL_MEAN = "M13"
+
+
+def county_profile(labor: DataFrame, wages: DataFrame, votes: DataFrame, year: int = 2016) -> DataFrame:
+    """One row per county found in any of the three tables: annual
+    unemployment rate and labor force, mean weekly wage over the rows that
+    aren't suppressed, and the Democratic share of all votes.
+
+    Each source is reduced to one row a county before they are put together
+    by a union and one more aggregation, so no source has to hold the county."""
+    series_id = F.trim("series_id")
+    measure = F.regexp_extract(series_id, COUNTY_SERIES, 2)
+    work = (
+        labor.where((F.col("year") == year) & (F.col("period") == ANNUAL_MEAN) & series_id.rlike(COUNTY_SERIES))
+        .groupBy(F.regexp_extract(series_id, COUNTY_SERIES, 1).cast("int").alias("fips"))
+        .agg(agreed_value(measure == RATE).alias("unemployment_rate"),
+             agreed_value(measure == LABOR_FORCE).alias("labor_force"))
+    )
+    disclosed = ~F.col("disclosure_code").eqNullSafe("N")
+    pay = (
+        wages.where((F.col("agglvl_code") == "70") & (F.col("year") == str(year)) & disclosed
+                    & F.col("area_fips").rlike("^[0-9]{5}$"))
+        .distinct()
+        .groupBy(F.col("area_fips").cast("int").alias("fips"))
+        .agg(F.avg(to_double("avg_wkly_wage")).alias("avg_wkly_wage"))
+    )
+    share = (
+        votes.where(~F.col("state_abbr").eqNullSafe("AK") & F.col("combined_fips").isNotNull())
+        .distinct()
+        .groupBy(F.col("combined_fips").cast("int").alias("fips"))
+        .agg(F.try_divide(F.sum("votes_dem"), F.sum("total_votes")).alias("per_dem"))
+    )
+    values = ("unemployment_rate", "labor_force", "avg_wkly_wage", "per_dem")
+    together = work.unionByName(pay, allowMissingColumns=True).unionByName(share, allowMissingColumns=True)
+    return together.groupBy("fips").agg(*[F.max(v).alias(v) for v in values])
+
+
+def county_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unemployment, wages and votes of each county side by side."""
+    return county_profile(*[load(spark, data_dir, t) for t in ("labor_obs", "county_wages", "county_votes")])
+
+
+def write_county_profile(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+    """Job: write the county profile table."""
+    county_profile_build(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/county_profile")

@@ -43,3 +43,20 @@ SELECT CAST(row_number() OVER (ORDER BY total_wages DESC, industry_code) AS INTE
 FROM s WHERE total_wages IS NOT NULL
 ORDER BY total_wages DESC, industry_code LIMIT 10
 """
+
+COUNTY_PROFILE_BUILD_SQL = """
+WITH l AS (SELECT trim(series_id) AS sid,
+                  CASE WHEN count(value) = count(*) AND min(value) = max(value) THEN min(value) END AS value
+           FROM labor_obs WHERE year = 2016 AND period = 'M13' AND trim(series_id) SIMILAR TO 'LAUCN[0-9]{5}0{8}[0-9]{2}'
+           GROUP BY ALL),
+work AS (SELECT CAST(substr(sid, 6, 5) AS INTEGER) AS fips, max(value) FILTER (sid LIKE '%03') AS unemployment_rate,
+                max(value) FILTER (sid LIKE '%06') AS labor_force FROM l GROUP BY ALL),
+pay AS (SELECT CAST(area_fips AS INTEGER) AS fips, avg(TRY_CAST(trim(avg_wkly_wage) AS DOUBLE)) AS avg_wkly_wage
+        FROM (SELECT DISTINCT * FROM county_wages) WHERE agglvl_code = '70' AND year = '2016'
+          AND disclosure_code IS DISTINCT FROM 'N' AND area_fips SIMILAR TO '[0-9]{5}' GROUP BY ALL),
+share AS (SELECT CAST(combined_fips AS INTEGER) AS fips,
+                 CASE WHEN sum(total_votes) <> 0 THEN sum(votes_dem) / sum(total_votes) END AS per_dem
+          FROM (SELECT DISTINCT * FROM county_votes) WHERE state_abbr IS DISTINCT FROM 'AK' GROUP BY ALL)
+SELECT fips, unemployment_rate, labor_force, avg_wkly_wage, per_dem
+FROM work FULL JOIN pay USING (fips) FULL JOIN share USING (fips)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,26 @@ def test_pagerank_close_to_fixed_point(spark):
             assert abs(r[row.term] - r[ordered[row.rank - 1]]) <= 0.01 * r[ordered[row.rank - 1]]
 
 
+def test_weighted_pagerank_close_to_fixed_point(spark):
+    folder = sf_dir("0.01").replace("sf0.01", "odd")
+    got = C.term_pagerank_weighted(spark, folder).toPandas()
+    edges = C.term_cooccurrence_edges(spark, folder).toPandas()
+    for mode, rows in got.groupby("mode"):
+        place = {t: i for i, t in enumerate(rows["term"])}
+        mine = edges[edges["mode"] == mode]
+        a, b = mine["src"].map(place).to_numpy(), mine["dst"].map(place).to_numpy()
+        for value, rank, w in (("pagerank", "rank", mine["citations"].to_numpy(float)),
+                               ("unweighted_pagerank", "unweighted_rank", np.ones(len(mine)))):
+            src, dst, w = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([w, w])
+            total = np.bincount(src, w, len(place))
+            r = np.ones(len(place))
+            for _ in range(300):
+                r = 0.15 + 0.85 * np.bincount(dst, r[src] * w / total[src], len(place))
+            assert np.allclose(rows[value], r, rtol=0.01)
+            ordered = rows.sort_values([value, "term"], ascending=[False, True])
+            assert list(ordered[rank]) == list(range(1, len(place) + 1))
+
+
 def test_shortest_paths_match_bfs(spark):
     folder = sf_dir("0.01")
     got = {(r["term"], r["landmark"]): r["hops"] for r in C.term_shortest_paths(spark, folder).collect()}

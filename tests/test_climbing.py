@@ -23,6 +23,7 @@ CASES = [
     (K.climb_grade_summary, Q.CLIMB_GRADE_SUMMARY_SQL),
     (K.describe_profiles, Q.DESCRIBE_COLUMNS_SQL),
     (K.climb_route_popularity, Q.CLIMB_ROUTE_POPULARITY_SQL),
+    (K.climb_progress_curve, Q.CLIMB_PROGRESS_CURVE_SQL),
 ]
 
 

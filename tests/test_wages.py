@@ -15,6 +15,7 @@ CASES = [
     (Wg.wage_record_counts, Q.WAGE_RECORD_COUNTS_SQL),
     (Wg.wage_top_industries_by_rows, Q.WAGE_TOP_INDUSTRIES_BY_ROWS_SQL),
     (Wg.wage_top_industries_by_wages, Q.WAGE_TOP_INDUSTRIES_BY_WAGES_SQL),
+    (Wg.county_profile_build, Q.COUNTY_PROFILE_BUILD_SQL),
 ]
 
 
