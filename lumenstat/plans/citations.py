@@ -37,9 +37,10 @@ RECORD_SCHEMA = "PMID STRUCT<_VALUE: STRING>, _corrupt_record STRING"
 MAJOR = '@MajorTopicYN="Y"'
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, *keep: str) -> DataFrame:
     """Each record parsed: file_name, record_no, pmid, corrupt, and the names
-    of its descriptors at any depth, ``major`` and ``minor``."""
+    of its descriptors at any depth, ``major`` and ``minor``; then the columns
+    of ``keep``."""
     parsed = records.select(
         "file_name",
         "record_no",
@@ -57,7 +58,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     return parsed.select(
         "file_name", "record_no", pmid.alias("pmid"), corrupt.alias("corrupt"),
-        names(MAJOR).alias("major"), names(f"not({MAJOR})").alias("minor"),
+        names(MAJOR).alias("major"), names(f"not({MAJOR})").alias("minor"), *keep,
     )
 
 
@@ -96,6 +97,43 @@ def write_terms(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "e
     rejects.write.mode(mode).parquet(f"{out_dir}/citation_rejects")
 
 
+def citation_catalog(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(catalog, rejects).  Catalog: one row per pmid with its creation date
+    (null when missing or impossible), title, abstract, and how many distinct
+    terms it has, in all and flagged major; of records that share a pmid, one
+    is taken whole.  Rejects: records that do not parse or carry no pmid, as
+    they came."""
+    parsed = parse_records(records, "record_xml")
+
+    def text(value: Column) -> Column:
+        return F.nullif(F.regexp_replace(value, r"^\s+|\s+$", ""), F.lit(""))
+
+    def names(listed: Column) -> Column:
+        return F.array_distinct(F.array_compact(F.transform(listed, text)))
+
+    def date_part(name: str) -> Column:
+        return text(F.xpath_string("record_xml", F.lit(f"/*/DateCreated/{name}")))
+
+    paragraphs = F.xpath("record_xml", F.lit("//AbstractText//text()"))
+    row = F.struct(
+        F.try_to_date(F.concat(date_part("Year"), F.lit("-"), date_part("Month"), F.lit("-"), date_part("Day")), "y-M-d")
+        .alias("created"),
+        text(F.xpath_string("record_xml", F.lit("//ArticleTitle"))).alias("title"),
+        text(F.array_join(F.array_compact(F.transform(paragraphs, text)), " ")).alias("abstract"),
+        F.size(names(F.concat("major", "minor"))).cast("long").alias("descriptors"),
+        F.size(names(F.col("major"))).cast("long").alias("major_descriptors"),
+    )
+    catalog = parsed.where(~F.col("corrupt")).select("pmid", row.alias("row")).groupBy("pmid").agg(F.max("row").alias("row"))
+    return catalog.select("pmid", "row.*"), parsed.where("corrupt").select("file_name", "record_no", "record_xml")
+
+
+def write_catalog(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Job: write the catalog and the unusable records."""
+    catalog, rejects = citation_catalog(records)
+    catalog.write.mode(mode).parquet(f"{out_dir}/citation_catalog")
+    rejects.write.mode(mode).parquet(f"{out_dir}/citation_catalog_rejects")
+
+
 def members_by_mode(terms: DataFrame) -> DataFrame:
     """Distinct (mode, pmid, term): every term belongs to mode ``all``, and a
     term flagged major in a citation also to mode ``major``.  Both graphs then

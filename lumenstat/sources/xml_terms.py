@@ -1,7 +1,8 @@
-"""Subject terms straight from XML citation files.
+"""Citation records straight from XML files.
 
-``spark.read.format("xml")`` splits the files into records on the executors
-(one row per ``row_tag`` element), so no file is parsed on the driver.
+Files are cut into records at the closing tags by Spark's text reader, so one
+large file spreads over many tasks, and a record that is cut off costs no
+more than itself.
 """
 
 from __future__ import annotations
@@ -11,25 +12,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORD_SCHEMA = (
-    "PMID STRUCT<_VALUE: STRING>, "
-    "MeshHeadingList STRUCT<MeshHeading: ARRAY<STRUCT<DescriptorName: STRUCT<_VALUE: STRING, _MajorTopicYN: STRING>>>>"
-)
 
-
-def scan_xml_terms(spark: SparkSession, paths: str | Sequence[str], row_tag: str = "MedlineCitation",
-                   major_only: bool = False) -> DataFrame:
-    """Distinct (pmid, term, major) from XML files of citation records;
-    ``major_only`` keeps only terms flagged ``MajorTopicYN="Y"``."""
-    recs = spark.read.format("xml").option("rowTag", row_tag).schema(RECORD_SCHEMA).load(paths)
-    terms = recs.select(
-        F.trim(F.col("PMID._VALUE")).try_cast("long").alias("pmid"),
-        F.explode(F.coalesce(F.col("MeshHeadingList.MeshHeading"), F.array())).alias("h"),
-    ).select(
-        "pmid",
-        F.regexp_replace(F.col("h.DescriptorName._VALUE"), r"^\s+|\s+$", "").alias("term"),
-        F.coalesce(F.col("h.DescriptorName._MajorTopicYN") == "Y", F.lit(False)).alias("major"),
-    ).where(F.col("pmid").isNotNull() & F.col("term").isNotNull() & (F.length("term") > 0))
-    if major_only:
-        terms = terms.where("major")
-    return terms.distinct()
+def scan_xml_records(spark: SparkSession, paths: str | Sequence[str], tag: str = "MedlineCitation") -> DataFrame:
+    """One row per ``tag`` element, as written: file_name, record_no (the
+    part of the read that it closes) and record_xml.  An element that isn't closed
+    before the next one opens is returned without its end; at the very end of a
+    cut-off file it can't be told from a closed one."""
+    end = f"</{tag}>"
+    parts = spark.read.option("lineSep", end).text(paths).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.monotonically_increasing_id().alias("part"),
+        # what comes before the first opening tag belongs to no record
+        F.split("value", f"(?=<{tag}[\\s>])").alias("pieces"),
+    )
+    opened = parts.select("file_name", "part", "pieces", F.posexplode("pieces").alias("piece", "text")).where(
+        F.col("text").rlike(f"^<{tag}[\\s>]")
+    )
+    closed = F.col("piece") == F.size("pieces") - 1
+    return opened.select(
+        "file_name",
+        F.col("part").alias("record_no"),
+        F.when(closed, F.concat("text", F.lit(end))).otherwise(F.col("text")).alias("record_xml"),
+    )

@@ -3,6 +3,7 @@ brute-force versions of components, PageRank and shortest paths."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict, deque
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from lumenstat.operators.graph import bfs_hops, connected_components, dense_ids, pagerank
 from lumenstat.plans import citations as C
 from lumenstat.plans import citations_sql as Q
+from lumenstat.sources.xml_terms import scan_xml_records
 from lumenstat.tables import SCHEMAS
 from tests.conftest import check_against_sql, duck, sf_dir
 
@@ -168,3 +170,27 @@ def test_unparsable_record_is_rejected(spark):
     terms, rejects = C.extract_terms(recs)
     assert [tuple(r) for r in terms.collect()] == [(5, "A & B", True)]
     assert [tuple(r) for r in rejects.collect()] == [("f", 2)]
+
+
+def test_catalog_from_xml_files(spark, tmp_path):
+    # made-up file: a whole record, one that is cut off, one without its own
+    # number, and one with an impossible date and no texts
+    (tmp_path / "a.xml").write_text("""<?xml version="1.0"?>
+<MedlineCitationSet>
+<MedlineCitation Owner="X"><PMID Version="1">5</PMID><DateCreated><Year>2010</Year><Month>07</Month><Day>05</Day></DateCreated>
+<Article><ArticleTitle> Pepper &amp; Salt </ArticleTitle><Abstract><AbstractText>One.</AbstractText><AbstractText> Two. </AbstractText></Abstract></Article>
+<Other><DescriptorName MajorTopicYN="Y">B</DescriptorName></Other>
+<MeshHeadingList><MeshHeading><DescriptorName MajorTopicYN="N">A</DescriptorName></MeshHeading>
+<MeshHeading><DescriptorName MajorTopicYN="N">B</DescriptorName></MeshHeading></MeshHeadingList></MedlineCitation>
+<MedlineCitation><PMID>6</PMID><Article>
+<MedlineCitation><Comments><PMID>7</PMID></Comments></MedlineCitation>
+<MedlineCitation><PMID>8</PMID><DateCreated><Year>2010</Year><Month>02</Month><Day>30</Day></DateCreated></MedlineCitation>
+</MedlineCitationSet>
+""")
+    C.write_catalog(scan_xml_records(spark, str(tmp_path / "a.xml")), str(tmp_path / "out"))
+    rows = spark.read.parquet(str(tmp_path / "out" / "citation_catalog")).orderBy("pmid").collect()
+    assert [tuple(r) for r in rows] == [
+        (5, dt.date(2010, 7, 5), "Pepper & Salt", "One. Two.", 2, 1), (8, None, None, None, 0, 0),
+    ]
+    rejects = spark.read.parquet(str(tmp_path / "out" / "citation_catalog_rejects")).collect()
+    assert sorted("<PMID>6" in r["record_xml"] for r in rejects) == [False, True]

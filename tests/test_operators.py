@@ -131,7 +131,8 @@ def test_array_pairs(spark):
 
 
 def test_scan_xml_terms_from_files(spark, tmp_path):
-    from lumenstat.sources.xml_terms import scan_xml_terms
+    from lumenstat.plans.citations import extract_terms
+    from lumenstat.sources.xml_terms import scan_xml_records
 
     # made-up citation file with two records, one repeated PMID and an entity
     xml = (
@@ -147,9 +148,10 @@ def test_scan_xml_terms_from_files(spark, tmp_path):
     path = os.path.join(tmp_path, "c.xml")
     with open(path, "w") as fh:
         fh.write(xml)
-    got = sorted(tuple(r) for r in scan_xml_terms(spark, path).collect())
+    terms, _ = extract_terms(scan_xml_records(spark, path))
+    got = sorted(tuple(r) for r in terms.collect())
     assert got == [(1, "A & B", True), (1, "C", False)]
-    assert [tuple(r) for r in scan_xml_terms(spark, path, major_only=True).collect()] == [(1, "A & B", True)]
+    assert [tuple(r) for r in terms.where("major").collect()] == [(1, "A & B", True)]
 
 
 def test_preamble_scan_on_packed_small_files(spark, tmp_path):
