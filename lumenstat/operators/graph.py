@@ -18,25 +18,28 @@ from pyspark.sql import functions as F
 from lumenstat.session import cut_lineage
 
 
-def pair_edges(members: DataFrame, basket: str, item: str, by: Sequence[str] = ()) -> DataFrame:
+def pair_edges(members: DataFrame, basket: str, item: str, by: Sequence[str] = (), block: int = 1000) -> DataFrame:
     """Undirected co-occurrence edges: one row per unordered pair of distinct
     items sharing at least one basket, ``src < dst``, with ``weight`` = number
     of baskets holding both.  ``by`` names columns that separate independent
     graphs (kept in the output); baskets are matched within them.
 
-    Written as an equi-join of (basket, item) with itself on the basket, so
-    the pairs of one basket are produced by the join operator (which adaptive
-    execution splits when a basket is hot) and counted with a partial
-    aggregation.
+    The number of pairs grows with the square of a basket, so each basket is
+    cut into blocks of about ``block`` items and every block is joined with
+    every other under a key of its own: the pairs of a large basket come from
+    many tasks.  Counting is a partial aggregation.
     """
     by = list(by)
     m = members.select(*by, F.col(basket).alias("_b"), F.col(item).alias("_i")).where(
-        F.col("_i").isNotNull()
+        F.col("_b").isNotNull() & F.col("_i").isNotNull()
     ).distinct()
-    a = m.select(*by, "_b", F.col("_i").alias("src"))
-    b = m.select(*by, "_b", F.col("_i").alias("dst"))
+    blocks = m.groupBy(*by, "_b").agg((F.floor(F.count(F.lit(1)) / block) + 1).cast("int").alias("_n"))
+    m = m.join(blocks, [*by, "_b"]).withColumn("_own", F.pmod(F.xxhash64("_i"), "_n").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
+    a = m.select(*by, "_b", F.col("_own").alias("_left"), other.alias("_right"), F.col("_i").alias("src"))
+    b = m.select(*by, "_b", other.alias("_left"), F.col("_own").alias("_right"), F.col("_i").alias("dst"))
     return (
-        a.join(b, [*by, "_b"])
+        a.join(b, [*by, "_b", "_left", "_right"])
         .where(F.col("src") < F.col("dst"))
         .groupBy(*by, "src", "dst")
         .agg(F.count(F.lit(1)).alias("weight"))

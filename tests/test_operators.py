@@ -165,3 +165,15 @@ def test_preamble_scan_on_packed_small_files(spark, tmp_path):
     df = scan_csv_preamble(spark, str(tmp_path), 2, {0: ("day", "int"), 1: ("doy", "int")})
     got = sorted((r["day"], r["doy"]) for r in df.collect())
     assert got == sorted((d, d + 100 * i) for i in range(3) for d in range(1, 6))
+
+
+def test_pairs_of_a_dominant_basket_do_not_depend_on_blocks(spark):
+    from lumenstat.operators.graph import pair_edges
+
+    # one basket of 60 items, and small ones that share some of them
+    rows = [(0, i) for i in range(60)] + [(1, 3), (1, 4), (2, 3), (2, 4), (2, 4), (3, 99), (None, 1), (None, 2)]
+    members = spark.createDataFrame(rows, "basket int, item int")
+    want = {(i, j): 1 for i in range(60) for j in range(i + 1, 60)} | {(3, 4): 3}
+    for block in (7, 1000):
+        edges = pair_edges(members, "basket", "item", block=block).collect()
+        assert len(edges) == len(want) and {(e["src"], e["dst"]): e["weight"] for e in edges} == want
