@@ -3,30 +3,21 @@ stay inside whole-stage code generation; none is a Python UDF."""
 
 from lumenstat.functions.dates import day_of_year, epoch_seconds_to_date, yyyymmdd_to_date, yyyymmdd_year_range
 from lumenstat.functions.numeric import bucketize, safe_corr, to_double, to_long
-from lumenstat.functions.strings import (
-    decode_series_id,
-    drop_last_word,
-    parse_area_title,
-    split_trim_concat,
-    trim_spaces,
-)
-from lumenstat.functions.arrays import array_pairs, explode_struct_field, array_vocabulary
+from lumenstat.functions.strings import decode_series_id, drop_last_word, parse_area_title, split_trim_concat
+from lumenstat.functions.arrays import array_pairs
 
 __all__ = [
     "array_pairs",
-    "array_vocabulary",
     "bucketize",
     "day_of_year",
     "decode_series_id",
     "drop_last_word",
     "epoch_seconds_to_date",
-    "explode_struct_field",
     "parse_area_title",
     "safe_corr",
     "split_trim_concat",
     "to_double",
     "to_long",
-    "trim_spaces",
     "yyyymmdd_to_date",
     "yyyymmdd_year_range",
 ]

@@ -27,17 +27,3 @@ def array_pairs(c: Column | str) -> Column:
             )
         )
     )
-
-
-def explode_struct_field(c: Column | str, field: str) -> Column:
-    """Generator: one row per array element, keeping only ``field`` of it."""
-    return F.explode(F.transform(_c(c), lambda e: e.getField(field)))
-
-
-def array_vocabulary(c: Column | str, pred=None) -> Column:
-    """Distinct, sorted elements of an array, optionally filtered by ``pred``
-    (a function of the element Column)."""
-    arr = _c(c)
-    if pred is not None:
-        arr = F.filter(arr, pred)
-    return F.array_sort(F.array_distinct(arr))

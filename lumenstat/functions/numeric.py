@@ -76,14 +76,3 @@ def safe_corr(x: Column | str, y: Column | str) -> Column:
 def scaled(c: Column | str, factor: float = 10.0) -> Column:
     """Scaled integer (tenths, hundredths) to its value as a double."""
     return _c(c).cast("double") / F.lit(factor)
-
-
-def years_since(year: Column | str, as_of: int) -> Column:
-    """``as_of - year`` as an integer; null for a null or zero (unknown) year."""
-    y = _c(year)
-    return F.when(y.isNotNull() & (y != 0), F.lit(as_of) - y)
-
-
-def safe_ratio(num: Column | str, den: Column | str) -> Column:
-    """``num / den`` as a double, null when the denominator is 0 or null."""
-    return F.try_divide(_c(num).cast("double"), _c(den).cast("double"))

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumenstat.functions.numeric import safe_corr
 
 
 def _cols(cols) -> list:
@@ -23,16 +22,6 @@ def _cols(cols) -> list:
     return list(cols)
 
 
-def count_rows(df: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
-    """One row: ``rows`` and, per column, the non-null count ``<col>_count``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"{c}_count") for c in cols])
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows over ``cols`` (all columns when omitted)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def count_distinct(df: DataFrame, col: str, by: Sequence[str] = (), alias: str = "distinct") -> DataFrame:
     """Exact distinct count of ``col``, global or per ``by``."""
     by = _cols(by)
@@ -45,27 +34,6 @@ def value_counts(df: DataFrame, cols: Sequence[str] | str, alias: str = "rows")
     return df.groupBy(*_cols(cols)).agg(F.count(F.lit(1)).alias(alias))
 
 
-def group_stats(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
-    """Count, sum, mean, min and max of ``col``, global or per ``by``."""
-    aggs = [
-        F.count(col).alias("count"),
-        F.sum(col).alias("sum"),
-        F.avg(col).alias("mean"),
-        F.min(col).alias("min"),
-        F.max(col).alias("max"),
-    ]
-    by = _cols(by)
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-
-def conditional_agg(df: DataFrame, by: Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    """Several predicate-guarded aggregates in one pass, e.g.
-    ``{"rainy": F.count_if(c > 10), "mean_hi": F.avg(F.when(c >= 10, t))}``."""
-    aggs = [expr.alias(name) for name, expr in measures.items()]
-    by = _cols(by)
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-
 def arg_max(df: DataFrame, by: Sequence[str], order: Sequence[Column], keep: Sequence[str]) -> DataFrame:
     """Per group, the ``keep`` columns of the row that is largest under
     ``order`` (a list of Columns compared left to right; wrap a column in
@@ -89,28 +57,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def limit_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
-    """At most ``n`` rows per group, the first under ``order``."""
-    w = Window.partitionBy(*_cols(by)).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
-
-
-def stddev_population(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Population standard deviation (divisor n) of ``col``."""
-    by = _cols(by)
-    aggs = [F.count(col).alias("n"), F.stddev_pop(col).alias("stddev")]
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-
-def pearson_corr(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """Pearson r of ``x`` and ``y`` over rows where both are present; null
-    when either side is constant."""
-    by = _cols(by)
-    both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    aggs = [F.count_if(both).alias("n"), safe_corr(x, y).alias("r")]
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-
 def weighted_mean(x: Column | str, w: Column | str) -> Column:
     """Aggregate: ``sum(x * w) / sum(w)`` over rows where both are present;
     null when the weight sum is 0."""
@@ -184,28 +130,6 @@ def pivot_measures(df: DataFrame, keys: Sequence[str], name: str, value: str, na
     return out
 
 
-def group_range(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
-    """Largest minus smallest ``col`` per group."""
-    return df.groupBy(*_cols(by)).agg(
-        F.min(col).alias("min"), F.max(col).alias("max"), (F.max(col) - F.min(col)).alias("range")
-    )
-
-
-def collect_items(df: DataFrame, by: Sequence[str], col: str, alias: str = "items") -> DataFrame:
-    """Sorted list of distinct values per key.  Only for groups whose size is
-    bounded by the record they came from."""
-    return df.groupBy(*_cols(by)).agg(F.array_sort(F.collect_set(col)).alias(alias))
-
-
-def nested_agg(df: DataFrame, inner: Sequence[str], outer: Sequence[str], inner_agg: Column, outer_agg) -> DataFrame:
-    """Aggregate per ``inner`` keys, then aggregate those results per
-    ``outer`` keys (``outer_agg`` is a function of the inner column)."""
-    first = df.groupBy(*_cols(inner)).agg(inner_agg.alias("_inner"))
-    outer = _cols(outer)
-    second = outer_agg(F.col("_inner")).alias("value")
-    return first.groupBy(*outer).agg(second) if outer else first.agg(second)
-
-
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation (null below 2), min, max as
     typed doubles, in one aggregation pass."""

@@ -138,6 +138,19 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_stations(load(spark, data_dir, "station_lines"))
 
 
+def _chosen_stations(spark: SparkSession, data_dir: str, state: str | None, country: str | None,
+                     name_part: str | None) -> DataFrame:
+    """Ids of the listed stations that meet every condition given."""
+    st = _stations(spark, data_dir)
+    if state is not None:
+        st = st.where(F.col("state") == state)
+    if country is not None:
+        st = st.where(F.col("country") == country)
+    if name_part is not None:
+        st = st.where(F.col("name").contains(name_part))
+    return st.select("station")
+
+
 CLEAN_COLUMNS = ("station", "obs_date", "year", "element", "value", "mflag", "sflag", "obs_time", "file_year")
 
 
@@ -238,11 +251,12 @@ def wx_station_count(spark: SparkSession, data_dir: str, state: str = "TX", name
     )
 
 
-def wx_reporting_stations(spark: SparkSession, data_dir: str, state: str = "TX", year: int = 2017,
-                          element: str = "TMAX") -> DataFrame:
-    """Stations of ``state``; those with any clean observation in ``year``;
+def wx_reporting_stations(spark: SparkSession, data_dir: str, state: str | None = "TX", year: int = 2017,
+                          element: str = "TMAX", country: str | None = None,
+                          name_part: str | None = None) -> DataFrame:
+    """Stations chosen by state, country and part of the name; those with any clean observation in ``year``;
     those with a clean observation of ``element`` in it."""
-    st = _stations(spark, data_dir).where(F.col("state") == state).select("station").distinct()
+    st = _chosen_stations(spark, data_dir, state, country, name_part).distinct()
     obs = good_observations(load(spark, data_dir, "weather_obs").where(yyyymmdd_year_range("obs_date", year)))
     reported = obs.groupBy("station").agg(F.max((F.col("element") == element).cast("int")).alias("has_element"))
     joined = st.join(reported, "station", "left")
@@ -270,19 +284,21 @@ def wx_silent_stations(spark: SparkSession, data_dir: str, year: int = 2017) ->
     return st.join(obs.select("station"), "station", "left_anti")
 
 
-def wx_max_rainfall(spark: SparkSession, data_dir: str, state: str = "TX", year: int = 2017) -> DataFrame:
-    """The wettest PRCP station-day of ``year`` among stations of ``state``."""
+def wx_max_rainfall(spark: SparkSession, data_dir: str, state: str | None = "TX", year: int = 2017,
+                    country: str | None = None, name_part: str | None = None) -> DataFrame:
+    """The wettest PRCP station-day of ``year`` among the stations chosen by
+    state, country and part of the name (None: any)."""
     prcp = _clean(spark, data_dir, year=year, elements=("PRCP",))
-    st = _stations(spark, data_dir).where(F.col("state") == state).select("station")
+    st = _chosen_stations(spark, data_dir, state, country, name_part)
     in_state = prcp.join(st, "station", "left_semi")
     best = top_k(in_state, [F.col("value").desc(), F.col("station").asc(), F.col("obs_date").asc()], 1, rank_col=None)
     return best.select("station", "obs_date", (F.col("value") / 10.0).alias("prcp_mm"))
 
 
-def wx_largest_rise(spark: SparkSession, data_dir: str, state: str = "TX", year: int = 2017,
-                    max_gap: int | None = None) -> DataFrame:
+def wx_largest_rise(spark: SparkSession, data_dir: str, state: str | None = "TX", year: int = 2017,
+                    max_gap: int | None = None, country: str | None = None, name_part: str | None = None) -> DataFrame:
     """Largest TMAX increase between a station's successive clean readings in
-    ``year`` (stations of ``state``); ``max_gap`` limits the days between.
+    ``year`` (stations chosen by state, country and part of the name); ``max_gap`` limits the days between.
 
     After deduplication a station has at most one TMAX per day, so each
     window partition holds at most 366 rows.
@@ -290,7 +306,7 @@ def wx_largest_rise(spark: SparkSession, data_dir: str, state: str = "TX", year:
     from pyspark.sql import Window
 
     tmax = _clean(spark, data_dir, year=year, elements=("TMAX",))
-    st = _stations(spark, data_dir).where(F.col("state") == state).select("station")
+    st = _chosen_stations(spark, data_dir, state, country, name_part)
     tmax = tmax.join(st, "station", "left_semi")
     w = Window.partitionBy("station").orderBy("obs_date")
     pairs = tmax.select(

@@ -140,3 +140,18 @@ def test_quantiles_approx_within_rank_bound(spark):
             ranks = [i for i, x in enumerate(vals) if x == target]
             assert ranks, "quantile must be an actual reading"
             assert min(abs(i + 1 - q * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_stations_by_country_and_name(spark, tmp_path):
+    lines = [_station_line("CA1", 50.0, -100.0, 1.0, "", "SAN LAKE"), _station_line("CA2", 50.0, -100.0, 1.0, "", "HILL"),
+             _station_line("US1", 30.0, -100.0, 1.0, "TX", "SAN HILL")]
+    spark.createDataFrame([(x,) for x in lines], SCHEMAS["station_lines"]).write.parquet(str(tmp_path / "station_lines.parquet"))
+    rows = [(s, 20170100 + d, e, v, None, None, "S", None, 2017) for s, d, e, v in (
+        ("CA1", 1, "PRCP", 50), ("CA2", 1, "PRCP", 70), ("US1", 1, "PRCP", 90), ("CA1", 1, "TMAX", 10), ("CA1", 2, "TMAX", 30))]
+    spark.createDataFrame(rows, SCHEMAS["weather_obs"]).write.parquet(str(tmp_path / "weather_obs.parquet"))
+    folder = str(tmp_path)
+    wettest = lambda **choice: W.wx_max_rainfall(spark, folder, **choice).first()["station"]
+    assert wettest() == "US1" and wettest(state=None, country="CA") == "CA2"
+    assert wettest(state=None, country="CA", name_part="SAN") == "CA1"
+    assert W.wx_largest_rise(spark, folder, state=None, name_part="LAKE").first()["station"] == "CA1"
+    assert tuple(W.wx_reporting_stations(spark, folder, state=None, country="CA").first()) == (2, 2, 1)
