@@ -40,29 +40,29 @@ def letters(text: str) -> bytes:
 
 def sample_texts(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 64,
                  max_chars: int = 8192) -> dict[str, list[str]]:
-    """A few texts of every language: the ``docs_per_language`` distinct texts
-    of at most ``max_chars`` characters that come first in hash order."""
+    """A few texts of every language: the ``docs_per_language`` distinct ones
+    that come first in hash order, each from its first letter on and at most
+    ``max_chars`` characters long."""
     rows = (
-        labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0) & (F.length(text) <= max_chars))
-        .select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+        labelled.select(F.col(lang).alias("lang"), F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{max_chars - 1}}}", 0).alias("text"))
+        .where("lang is not null and text != ''")
         .withColumn("order", F.xxhash64("text"))
     )
     first = Window.partitionBy("lang").orderBy("order")
-    picked = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= docs_per_language)
+    chosen = rows.select("lang", "order").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= docs_per_language)
+    picked = rows.join(F.broadcast(chosen.drop("n")), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text"))
     found: dict[str, list[str]] = {}
-    for row in picked.select("lang", "order", "text").orderBy("lang", "order").collect():
-        texts = found.setdefault(row["lang"], [])
-        if row["text"] not in texts:
-            texts.append(row["text"])
+    for row in picked.orderBy("lang", "order").collect():
+        found.setdefault(row["lang"], []).append(row["text"])
     return found
 
 
 def dictionaries(samples: dict[str, list[str]], dictionary_bytes: int = 32768) -> dict[str, bytes]:
-    """One raw dictionary per language, all of the same size so that none wins
-    by length alone."""
+    """One raw dictionary per language with letters in its sample.  A short
+    sample makes a short dictionary, which saves fewer bytes: texts of that
+    language are harder to tell, those of the others are not affected."""
     joined = {k: letters(" ".join(v)) for k, v in sorted(samples.items())}
-    size = min([dictionary_bytes, *map(len, joined.values())])
-    return {k: v[:size] for k, v in joined.items()}
+    return {k: v[:dictionary_bytes] for k, v in joined.items() if v.strip()}
 
 
 class Compressors:

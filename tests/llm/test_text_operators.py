@@ -26,6 +26,20 @@ def test_languages_are_told_apart(documents):
     assert {r["lang_pred"] for r in language_id.identify(documents(rows), {}).collect()} == {"und"}
 
 
+def test_a_scarce_language_leaves_the_others_whole(spark):
+    rng = random.Random(14)
+    known = {letters: words(rng, 400, letters) for letters in ("abcde", "vwxyz")}
+    make = lambda letters, k=80: " ".join(rng.choices(known[letters], k=k))
+    rows = [(make("abcde"), "aa") for _ in range(70)] + [(make("vwxyz", 4000), "zz") for _ in range(70)]
+    rows += [("copy abcde", "aa")] * 500 + [("mnop", "rare"), ("12 34", "digits"), ("", "empty"), (None, "none"), ("no label", None)]
+    samples = language_id.sample_texts(spark.createDataFrame(rows, "text string, lang string"))
+    assert {k: (len(v), len(set(v))) for k, v in samples.items()} == {"aa": (64, 64), "zz": (64, 64), "rare": (1, 1)}
+    model = language_id.Compressors(language_id.dictionaries(samples | {"digits": ["12 34"]}))
+    for i in range(40):
+        language, _, margin = model.classify(make("abcde" if i % 2 else "vwxyz"))
+        assert language == ("aa" if i % 2 else "zz") and margin >= 0.005
+
+
 def test_piece_ids_are_those_of_the_tokenizer(documents):
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoder.encode_special_tokens = True
