@@ -179,7 +179,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_task: int = 200_000
     settled, last, used, number = whole, None, math.inf, 0
     while waiting:
         tasks = math.ceil(waiting / pieces_per_task)
-        dealt = loose.select(*columns, F.pmod(F.xxhash64("ids_crc32", "length", F.lit(number)), F.lit(tasks)).alias("task"))
+        # by row, so that copies of a text spread over all tasks and meet other lengths
+        row = F.xxhash64(F.monotonically_increasing_id(), F.lit(number))
+        dealt = loose.select(*columns, F.pmod(row, F.lit(tasks)).alias("task"))
         packed = cut_lineage(dealt.groupBy("task").applyInPandas(_packer(capacity, number), schema))
         begins = F.col("offset") == 0
         sequences, opened, returned = packed.agg(

@@ -70,6 +70,14 @@ def test_packing_is_valid_and_near_its_bound(spark):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_copies_are_packed_with_other_lengths(spark):
+    rows = [(1, 0, 0, 1200, 7)] * 1000 + [(i, 0, 0, 800, i) for i in range(2, 2002)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    got = packing.pack(pieces, pieces_per_task=500)
+    assert got.count() == len(rows)
+    assert 1500 <= got.select("sequence_id").distinct().count() <= 1506  # 1000 of 1200 + 800, 500 of 800 + 800
+
+
 def test_bound_counts_pieces_that_can_not_share():
     assert packing.fewest_sequences(np.bincount([6, 6, 6], minlength=11), 10) == 3
     assert packing.fewest_sequences(np.bincount([5, 5, 5], minlength=11), 10) == 2
