@@ -5,9 +5,10 @@ text.  Over all pages of a host each token has an occurrence vector: how often
 it occurs in every page.  Tokens with equal vectors form an equivalence class;
 large classes that occur once in most pages are the template.  Elements of the
 template nest, and what varies between them are slots.  The article is the
-innermost template element that still holds most of the running text; its
-slots are extracted, without the template's own text and without elements
-that are named as something else (menus, forms, comments and the like).
+innermost template element that still holds most of the running text; it is
+extracted without elements that are named as something else (menus, forms,
+comments and the like).  Where that is the whole page, the template's own text
+is left out too.
 
 Vectors are never built: a token's vector is folded into one 64-bit number, the
 exclusive or of a random value for each page and count, which is the same over
@@ -193,8 +194,12 @@ def templates(pages: DataFrame, fixed_text_pages: int = 8) -> DataFrame:
 
     Classes count that occur once a page in at least half of the host's pages.
     Text is fixed if its class is that of the page itself, over at least
-    ``fixed_text_pages`` pages; on fewer, copies of an article look the same.
+    ``fixed_text_pages`` different pages; on fewer, or on copies of one page,
+    an article looks the same.
     """
+    different = pages.groupBy(host(pages["url"]).alias("host")).agg(
+        F.countDistinct(F.xxhash64(F.coalesce("html", F.lit("")))).alias("different")
+    )
     tokens = token_vectors(pages).where("total = pages and (pages > 1 or token = '' or token like '/%')")
     number = F.max("pages").over(Window.partitionBy("host"))  # every page has the token ''
     frequent = tokens.withColumn("number", number).where("2 * pages >= number")
@@ -207,19 +212,26 @@ def templates(pages: DataFrame, fixed_text_pages: int = 8) -> DataFrame:
 
     def nest(rows: pd.DataFrame) -> pd.DataFrame:
         chars = {e["token"]: e["chars"] for elements in rows["elements"] for e in elements}
-        whole = rows["of_page"] & (rows["number"] >= fixed_text_pages)
+        whole = rows["of_page"] & (rows["different"] >= fixed_text_pages)
         fixed = [token for texts in rows.loc[whole, "texts"] for token in texts]
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "article": [article_element(chars)], "fixed": [fixed]})
 
-    return classes.groupBy("host").applyInPandas(nest, "host string, article string, fixed array<string>")
+    return classes.join(different, "host").groupBy("host").applyInPandas(nest, "host string, article string, fixed array<string>")
+
+
+def _is_page(path: str) -> bool:
+    return path.rpartition("/")[2].partition(".")[0] in ("", "html", "body")
 
 
 def article_text(source: str, article: str, fixed: set[str]) -> str:
-    """The slots of the article element, one line per block."""
+    """The text of the article element, one line per block.  ``fixed`` text is
+    dropped only where no element within the page was found."""
     blocks, elements = read_page(source)
     if article and article not in elements:
         article = article_element(_page_chars(blocks))
     depth = article.count("/")
+    if not _is_page(article):
+        fixed = set()
     kept = [
         b.text for b in blocks
         if (not depth or len(b.paths) >= depth and b.paths[depth - 1] == article)

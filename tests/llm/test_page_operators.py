@@ -26,6 +26,15 @@ def test_article_is_extracted(spark):
     assert page_text.extract(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_text_that_all_articles_share_stays(spark):
+    copy = "<html><body><p>One article.</p><p>Its second part.</p></body></html>"
+    rows = [(i, None, copy) for i in range(20)]
+    rows += [(100 + i, "http://b.example/", page(i).replace("<p>Second", "<h2>Summary</h2><p>Second")) for i in range(12)]
+    got = {r["page_id"]: r["text"] for r in page_text.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[i] == "One article.\nIts second part." for i in range(20))
+    assert all("\nSummary\n" in got[100 + i] and "cookies" not in got[100 + i] for i in range(12))
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n" + "é" * 1000
     rows = [(1, "http://a/1", large), (2, "http://a/2", large), (3, None, large), (4, "http://a/4", "short"), (5, "http://a 5", "short"),
