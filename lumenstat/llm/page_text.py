@@ -5,10 +5,11 @@ text.  Over all pages of a host each token has an occurrence vector: how often
 it occurs in every page.  Tokens with equal vectors form an equivalence class;
 large classes that occur once in most pages are the template.  Elements of the
 template nest, and what varies between them are slots.  The article is the
-innermost template element that still holds most of the running text; it is
-extracted without elements that are named as something else (menus, forms,
-comments and the like).  Where that is the whole page, the template's own text
-is left out too.
+innermost template element that still holds most of the running text, or an
+``article`` or ``main`` around it.  Text beside another element, such as a
+headline or an introduction, belongs to the article unless it is the template's
+own.  Elements that are named as something else (menus, forms, comments and the
+like) are left out.
 
 Vectors are never built: a token's vector is folded into one 64-bit number, the
 exclusive or of a random value for each page and count, which is the same over
@@ -54,6 +55,7 @@ _OTHER = frozenset(
     "newsletter notice notification pagination pager popup promo related reply respond search share sharing sidebar "
     "signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+_OTHER_OUTSIDE = _OTHER | {"header"}
 
 
 class Block:
@@ -61,28 +63,35 @@ class Block:
 
     __slots__ = ("other", "paths", "text")
 
-    def __init__(self, text: str, paths: list[str], other: int):
+    def __init__(self, text: str, paths: list[str], other: bool):
         self.text, self.paths, self.other = text, paths, other
 
 
-def _label(name: str, attributes: str, inside_article: bool) -> tuple[str, bool]:
-    """An element's name with its classes, and whether it is named as other."""
-    words = [name]
+def _label(name: str, attributes: str, inside_article: bool) -> tuple[str, bool, bool]:
+    """An element's name with its classes, whether it is named as other, and
+    whether only a part of a class name says so, as in ``has-sidebar``."""
+    words, whole, parts = [name], {name}, set()
     if attributes:
         for kind, *values in _NAMED.findall(attributes):
-            words += [f"{kind.lower()[0]}:{w}" for w in re.split(r"[^a-z]+", "".join(values).lower()) if w]
-    named = {w.partition(":")[2] or w for w in words}
-    other = bool(named & _OTHER) or ("header" in named and not inside_article)
-    return ".".join(words), other and name not in ("html", "body", "article", "main")
+            value = "".join(values).lower()
+            found = [w for w in re.split(r"[^a-z]+", value) if w]
+            words += [f"{kind.lower()[0]}:{w}" for w in found]
+            whole.update(value.split())
+            parts.update(found)
+    names = _OTHER if inside_article else _OTHER_OUTSIDE
+    may_be = name not in ("html", "body", "article", "main")
+    other = may_be and not names.isdisjoint(whole)
+    return ".".join(words), other, may_be and not other and not names.isdisjoint(parts)
 
 
 def read_page(source: str) -> tuple[list[Block], list[str]]:
-    """The blocks of a page in order, and the path of every element.  A
-    block's ``other`` is the depth of the outermost element around it that is
-    named as something else, or 0."""
+    """The blocks of a page in order, and the path of every element.  A block
+    is ``other`` inside an element that is named as something else; a part of a
+    class name doesn't count on an element that holds most of the text."""
     blocks: list[Block] = []
     elements: list[str] = []
-    stack: list[tuple[str, str, int]] = [("", "", 0)]  # name, path, depth of the outermost other
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # name, path, other, elements in doubt
+    doubts: list[tuple[int, ...]] = []  # of every block
     parts: list[str] = []
 
     def finish() -> None:
@@ -90,6 +99,7 @@ def read_page(source: str) -> tuple[list[Block], list[str]]:
         parts.clear()
         if text:
             blocks.append(Block(text, [s[1] for s in stack[1:]], stack[-1][2]))
+            doubts.append(stack[-1][3])
 
     for closing, name, attributes, text in _TOKEN.findall(_SKIPPED.sub(" ", source)):
         if text:
@@ -113,28 +123,37 @@ def read_page(source: str) -> tuple[list[Block], list[str]]:
             stack.pop()
         if name in _CLOSED_BY_SAME and stack[-1][0] == name:
             stack.pop()
-        label, other = _label(name, attributes, any(s[0] in ("article", "main") for s in stack))
+        label, other, doubt = _label(name, attributes, any(s[0] in ("article", "main") for s in stack))
         path = f"{stack[-1][1]}/{label}"
         elements.append(path)
-        stack.append((name, path, stack[-1][2] or (len(stack) if other else 0)))
+        stack.append((name, path, stack[-1][2] or other, (*stack[-1][3], len(elements)) if doubt else stack[-1][3]))
     finish()
+    if any(doubts):
+        held: dict[int, int] = defaultdict(int)
+        for block, inside in zip(blocks, doubts, strict=True):
+            for element in () if block.other else (0, *inside):
+                held[element] += len(block.text)
+        for block, inside in zip(blocks, doubts, strict=True):
+            block.other = block.other or any(2 * held[element] <= held[0] for element in inside)
     return blocks, elements
 
 
-def _holds_text(path: str) -> bool:
-    return path.rpartition("/")[2].partition(".")[0] in _TEXT_ELEMENTS
+def _name(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
 
 
 def article_element(chars: dict[str, int]) -> str:
     """The innermost element that holds most of the text of the one around it,
-    from ``chars``, the running text inside each template element."""
+    but nothing within an ``article`` or ``main``; from ``chars``, the running
+    text inside each template element."""
     at, held = "", sum(n for path, n in chars.items() if path.count("/") == 1)
-    while True:
-        inner = [(n, path) for path, n in chars.items() if path.rpartition("/")[0] == at and not _holds_text(path)]
+    while _name(at) not in ("article", "main"):
+        inner = [(n, path) for path, n in chars.items() if path.rpartition("/")[0] == at and _name(path) not in _TEXT_ELEMENTS]
         most, path = max(inner, default=(0, ""))
         if not most or 2 * most <= held:
-            return at
+            break
         at, held = path, most
+    return at
 
 
 def _page_chars(blocks: list[Block]) -> dict[str, int]:
@@ -219,24 +238,20 @@ def templates(pages: DataFrame, fixed_text_pages: int = 8) -> DataFrame:
     return classes.join(different, "host").groupBy("host").applyInPandas(nest, "host string, article string, fixed array<string>")
 
 
-def _is_page(path: str) -> bool:
-    return path.rpartition("/")[2].partition(".")[0] in ("", "html", "body")
-
-
 def article_text(source: str, article: str, fixed: set[str]) -> str:
-    """The text of the article element, one line per block.  ``fixed`` text is
-    dropped only where no element within the page was found."""
+    """The text of the article, one line per block: all of the article element
+    and, unless that is an ``article`` or ``main``, what is not ``fixed`` beside
+    it."""
     blocks, elements = read_page(source)
     if article and article not in elements:
         article = article_element(_page_chars(blocks))
-    depth = article.count("/")
-    if not _is_page(article):
-        fixed = set()
-    kept = [
-        b.text for b in blocks
-        if (not depth or len(b.paths) >= depth and b.paths[depth - 1] == article)
-        and not b.other and not (fixed and _text_token(b) in fixed)
-    ]
+    depth, name = article.count("/"), _name(article)
+    kept = []
+    for block in blocks:
+        inside = name not in ("", "html", "body") and len(block.paths) >= depth and block.paths[depth - 1] == article
+        beside = name not in ("article", "main") and not (fixed and _text_token(block) in fixed)
+        if not block.other and (inside or beside):
+            kept.append(block.text)
     return "\n".join(kept)
 
 

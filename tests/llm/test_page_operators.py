@@ -35,6 +35,19 @@ def test_text_that_all_articles_share_stays(spark):
     assert all("\nSummary\n" in got[100 + i] and "cookies" not in got[100 + i] for i in range(12))
 
 
+def test_headline_and_introduction_stay(spark):
+    intro, body = "An introduction of some length.", "The body, which is longer than the introduction is."
+    pages = [
+        f"<body><article><h1>Title {{}}</h1><div class='entry'><p>{intro} {{}}</p><p>{body}</p></div></article><div>More</div></body>",
+        f"<body><div>Our site</div><div id='x'><h1>Title {{}}</h1><div id='i'>{intro} {{}}</div><div id='b'>{body}</div></div></body>",
+        f"<body><div class='content has-sidebar'><h1>Title {{}}</h1><p>{intro} {{}}</p><p>{body}</p><div class='left-sidebar'>No</div></div></body>",
+    ]
+    rows = [(100 * k + i, f"http://h{k}.example/", p.format(i, i)) for k, p in enumerate(pages) for i in range(10)]
+    got = {r["page_id"]: r["text"] for r in page_text.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    for i, text in got.items():
+        assert text.split("\n") == [f"Title {i % 100}", f"{intro} {i % 100}", body]
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n" + "é" * 1000
     rows = [(1, "http://a/1", large), (2, "http://a/2", large), (3, None, large), (4, "http://a/4", "short"), (5, "http://a 5", "short"),
