@@ -68,15 +68,16 @@ def _labels(texts: list[str | None], size: int, length: int) -> tuple[np.ndarray
 
 
 def _label_rows(docs: DataFrame, size: int, length: int) -> DataFrame:
-    """``doc_id``, ``code`` (identity of the word sequence; null without words)
-    and ``prefixes``."""
+    """``doc_id``, ``text_key`` (a hash of the text as it is), ``code`` (identity
+    of the word sequence; null without words) and ``prefixes``."""
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].tolist()
             for a, b in batches(texts):
                 filled, identity, prefixes = _labels(texts[a:b], size, length)
-                out = pd.DataFrame({"doc_id": frame["doc_id"].iloc[a:b].to_numpy(), "code": None, "prefixes": None}, dtype="object")
+                given = {c: frame[c].iloc[a:b].to_numpy() for c in ("doc_id", "text_key")}
+                out = pd.DataFrame({**given, "code": None, "prefixes": None}, dtype="object")
                 at = np.flatnonzero(filled)
                 codes, keys = np.empty(b - a, dtype="object"), np.empty(b - a, dtype="object")
                 for i, pair, row in zip(at, identity, prefixes, strict=True):
@@ -85,7 +86,9 @@ def _label_rows(docs: DataFrame, size: int, length: int) -> DataFrame:
                 yield out
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(label, f"doc_id {id_type}, code binary, prefixes array<bigint>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(
+        label, f"doc_id {id_type}, text_key bigint, code binary, prefixes array<bigint>"
+    )
 
 
 def _window_sets(texts: DataFrame, size: int) -> DataFrame:
@@ -196,7 +199,11 @@ def near_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall
     similar to this one."""
     length = prefix_length(threshold, recall)
     labelled = cut_lineage(_label_rows(docs, words, length))
-    texts = cut_lineage(labelled.where("code is not null").groupBy("code", "prefixes").agg(F.min("doc_id").alias("text_id")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key"))
+    texts = cut_lineage(
+        labelled.where("code is not null").groupBy("code", "prefixes").agg(first.alias("first"))
+        .select("code", "prefixes", F.col("first.doc_id").alias("text_id"), "first.text_key")
+    )
 
     # a trie and a prefix make a slot; slots of one text need no comparison
     slots = texts.select("code", F.posexplode("prefixes").alias("trie", "prefix"))
@@ -212,8 +219,11 @@ def near_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall
     labelled_members = members.join(texts, "code").select("slot", "trie", "block", "prefixes", "code")
     members = cut_lineage(_by_slot(labelled_members, _first_meetings, "slot bigint, trie int, block int, code binary"))
     wanted = cut_lineage(texts.join(members.select("code").distinct(), "code", "left_semi"))
-    sources = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["text_id"])).select("code", "text")
-    groups = members.join(wanted.join(_window_sets(sources, words), "code"), "code").select(
+    # by id and text, since different texts may share an id or have none
+    same = docs["doc_id"].eqNullSafe(wanted["text_id"]) & (F.xxhash64(docs["text"]) == wanted["text_key"])
+    sources = docs.select("doc_id", "text").join(wanted, same).select("code", "text")
+    sets = _window_sets(sources, words).groupBy("code").agg(F.first("windows").alias("windows"))
+    groups = members.join(wanted.join(sets, "code"), "code").select(
         "slot", "trie", "block", "prefixes", "code", "windows"
     )
     links = cut_lineage(

@@ -54,6 +54,16 @@ def test_all_links_are_found(documents, monkeypatch):
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == brute_force(rows)
 
 
+def test_texts_that_share_an_id_or_have_none_are_told_apart(documents):
+    rng = random.Random(3)
+    rows = []
+    for i in range(24):  # pairs of similar texts
+        base = words(rng, 100)
+        rows += [(None if i % 2 else 1, " ".join(w), "s") for w in (base, base[:-1], base)]
+    got = near_join.near_classes(documents(rows)).collect()
+    assert len(got) == len(rows) and all(r["n_links"] == 1 for r in got)
+
+
 def test_one_of_each_group_stays(documents):
     rng = random.Random(2)
     base = words(rng, 100)
