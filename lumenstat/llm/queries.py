@@ -11,7 +11,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenstat.llm import exact_dedup, language_id, mixing, near_join, packing, page_text, quality_model, quality_rules, web_archive
+from lumenstat.llm import (
+    exact_dedup,
+    fill_middle,
+    language_id,
+    mixing,
+    near_join,
+    packing,
+    page_text,
+    phrases,
+    quality_model,
+    quality_rules,
+    token_ids,
+    web_archive,
+)
 from lumenstat.session import ensure_checkpoint_dir
 
 
@@ -86,3 +99,38 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_archive.read_archives(spark, path, pages.schema["page_id"].dataType.simpleString()).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def filled_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged for filling in its middle, with
+    digests of the result and of the text restored from it."""
+    cut = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the
+    bytes decoded from them."""
+    ranks = token_ids.read_ranks()
+    encoded = token_ids.encode(_table(spark, data_dir, "documents"), ranks)
+    decoded = encoded.select("doc_id", "ids", token_ids.decode(F.col("ids"), ranks).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
