@@ -13,6 +13,7 @@ flagged ``MajorTopicYN="Y"`` in that citation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,6 +98,12 @@ def write_terms(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "e
     rejects.write.mode(mode).parquet(f"{out_dir}/citation_rejects")
 
 
+def created_on(record: str) -> Column:
+    """The creation date of a record; null when missing or impossible."""
+    parts = [F.xpath_string(record, F.lit(f"/*/DateCreated/{part}")) for part in ("Year", "Month", "Day")]
+    return F.try_to_date(F.concat_ws("-", *[F.regexp_replace(part, r"^\s+|\s+$", "") for part in parts]), "y-M-d")
+
+
 def citation_catalog(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(catalog, rejects).  Catalog: one row per pmid with its creation date
     (null when missing or impossible), title, abstract, and how many distinct
@@ -111,13 +118,9 @@ def citation_catalog(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     def names(listed: Column) -> Column:
         return F.array_distinct(F.array_compact(F.transform(listed, text)))
 
-    def date_part(name: str) -> Column:
-        return text(F.xpath_string("record_xml", F.lit(f"/*/DateCreated/{name}")))
-
     paragraphs = F.xpath("record_xml", F.lit("//AbstractText//text()"))
     row = F.struct(
-        F.try_to_date(F.concat(date_part("Year"), F.lit("-"), date_part("Month"), F.lit("-"), date_part("Day")), "y-M-d")
-        .alias("created"),
+        created_on("record_xml").alias("created"),
         text(F.xpath_string("record_xml", F.lit("//ArticleTitle"))).alias("title"),
         text(F.array_join(F.array_compact(F.transform(paragraphs, text)), " ")).alias("abstract"),
         F.size(names(F.concat("major", "minor"))).cast("long").alias("descriptors"),
@@ -183,6 +186,69 @@ def citation_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return _top_per_mode(per, [F.col("citations").desc(), "term"], k).select("mode", "rank", "term", "citations")
 
 
+def frequent_sets(baskets: DataFrame, items: str, least_share: float, least_baskets: int = 2, least_size: int = 3) -> DataFrame:
+    """(items, size, baskets, lift) of every set of ``least_size`` items and
+    more that enough baskets hold completely, sorted; ``lift`` is how many
+    times more baskets hold it than if its items fell independently."""
+    from pyspark.ml.fpm import FPGrowth
+
+    baskets = cut_lineage(baskets)  # read once to count and once per pass of the model
+    total = baskets.count()
+    least = max(least_baskets, math.ceil(least_share * total - 1e-9))
+    # the model rounds support times rows up, so half a basket below gives the exact count
+    model = FPGrowth(itemsCol=items, minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(baskets)
+    found = cut_lineage(model.freqItemsets.where(F.col("freq") >= least))
+    # baskets have few items, so few items can be in a given share of them
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / total).alias("p"))
+    sets = found.where(F.size("items") >= least_size).select(F.array_sort("items").alias("items"), "freq")
+    chance = F.aggregate(F.array_sort(F.collect_list("p")), F.lit(1.0), lambda product, p: product * p)
+    return (
+        sets.select("items", "freq", F.explode("items").alias("item"))
+        .join(single, "item")
+        .groupBy("items", "freq")
+        .agg(chance.alias("chance"))
+        .select("items", F.size("items").alias("size"), F.col("freq").alias("baskets"), (F.col("freq") / total / F.col("chance")).alias("lift"))
+    )
+
+
+def term_frequent_sets(spark: SparkSession, data_dir: str, least_share: float = 0.005) -> DataFrame:
+    """Sets of three terms and more that at least two citations and
+    ``least_share`` of all those with terms carry together."""
+    baskets = _terms(spark, data_dir).groupBy("pmid").agg(F.collect_set("term").alias("terms"))
+    sets = frequent_sets(baskets, "terms", least_share)
+    return sets.select(F.col("items").alias("terms"), "size", F.col("baskets").alias("citations"), "lift")
+
+
+def term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term: its citations, first and last year, the year in which the
+    largest share of that year's citations carried it, and the yearly change of
+    that share by least squares over all years, those without it as zero."""
+    parsed = parse_records(load(spark, data_dir, "citation_records"), "record_xml").where("not corrupt")
+    dates = parsed.select("pmid", F.year(created_on("record_xml")).alias("year"))
+    years = dates.groupBy("pmid").agg(F.min("year").alias("year")).where("year is not null")
+    per_year = years.groupBy("year").agg(F.count(F.lit(1)).alias("all"))
+    middle = per_year.agg(F.avg("year")).scalar()
+    spread = per_year.agg(F.nullif(F.var_pop("year") * F.count(F.lit(1)), F.lit(0.0))).scalar()
+    shares = (
+        _terms(spark, data_dir)
+        .select("pmid", "term")
+        .distinct()
+        .join(years, "pmid")
+        .groupBy("term", "year")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(F.broadcast(per_year), "year")  # a row for each calendar year
+        .select("*", (F.col("n") / F.col("all")).alias("share"))
+        .select("*", ((F.col("year") - middle) * F.col("share") / spread).alias("rise"))
+    )
+    return shares.groupBy("term").agg(
+        F.sum("n").alias("citations"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.max_by("year", F.struct("share", -F.col("year"))).alias("peak_year"),
+        F.sum("rise").alias("slope"),
+    )
+
+
 def term_cooccurrence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mode, one row per unordered term pair sharing a citation."""
     _, e = graph_by_mode(_terms(spark, data_dir))

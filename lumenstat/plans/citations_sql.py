@@ -63,3 +63,19 @@ TERM_VOCABULARY_IDS_SQL = "WITH " + _TERMS + """
 SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS BIGINT) AS id
 FROM (SELECT DISTINCT term FROM terms)
 """
+
+TERM_TRENDS_SQL = "WITH " + _TERMS + r""",
+dates AS (SELECT TRY_CAST(regexp_extract(record_xml, '<PMID[^>]*>\s*([0-9]+)\s*</PMID>', 1) AS BIGINT) AS pmid,
+                 regexp_extract(record_xml, '<DateCreated>(.*?)</DateCreated>', 1, 's') AS d FROM citation_records),
+years AS (SELECT pmid, min(year(TRY_CAST(concat_ws('-', regexp_extract(d, '<Year>\s*(\d+)', 1), regexp_extract(d, '<Month>\s*(\d+)', 1),
+                                                   regexp_extract(d, '<Day>\s*(\d+)', 1)) AS DATE))) AS year
+          FROM dates WHERE pmid IS NOT NULL GROUP BY pmid HAVING year IS NOT NULL),
+per_year AS (SELECT year, count(*) AS n FROM years GROUP BY year),
+counts AS (SELECT term, year, count(*) AS n FROM (SELECT DISTINCT pmid, term FROM terms) JOIN years USING (pmid) GROUP BY ALL),
+grid AS (SELECT t.term, y.year, coalesce(c.n, 0) AS n, coalesce(c.n, 0) / y.n AS share
+         FROM (SELECT DISTINCT term FROM counts) t CROSS JOIN per_year y LEFT JOIN counts c ON c.term = t.term AND c.year = y.year)
+SELECT term, CAST(sum(n) AS BIGINT) AS citations, CAST(min(year) FILTER (n > 0) AS INTEGER) AS first_year,
+       CAST(max(year) FILTER (n > 0) AS INTEGER) AS last_year, CAST(arg_max(year, (share, -year)) AS INTEGER) AS peak_year,
+       CASE WHEN count(*) > 1 THEN regr_slope(share, year) END AS slope
+FROM grid GROUP BY term
+"""

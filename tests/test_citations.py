@@ -4,6 +4,7 @@ brute-force versions of components, PageRank and shortest paths."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import defaultdict, deque
 
 import numpy as np
@@ -25,6 +26,7 @@ CASES = [
     (C.term_degrees, Q.TERM_DEGREES_SQL),
     (C.term_degree_histogram, Q.TERM_DEGREE_HISTOGRAM_SQL),
     (C.term_vocabulary_ids, Q.TERM_VOCABULARY_IDS_SQL),
+    (C.term_trends, Q.TERM_TRENDS_SQL),
 ]
 
 
@@ -38,6 +40,35 @@ def test_against_sql(spark, fn, sql, sf):
     check_against_sql(spark, fn, sql, sf_dir(sf) if sf != "odd" else _odd())
 
 
+@pytest.mark.parametrize("sf", ["0.001", "0.01"])
+def test_frequent_sets_match_counting_all_subsets(spark, sf):
+    terms = duck("WITH " + Q._TERMS + " SELECT DISTINCT pmid, term FROM terms", sf_dir(sf))
+    baskets = [set(b) for b in terms.groupby("pmid")["term"].agg(list)]
+    n, single = len(baskets), terms["term"].value_counts()
+    least = max(2, math.ceil(n / 200))
+    known = {(): baskets}
+    want = {}
+    while known:  # every set that is frequent grows by one later term at a time
+        longer = {}
+        for items, holding in known.items():
+            for term in {t for b in holding for t in b if not items or t > items[-1]}:
+                left = [b for b in holding if term in b]
+                if len(left) >= least:
+                    longer[*items, term] = left
+        known = longer
+        want |= {k: len(v) for k, v in known.items() if len(k) > 2}
+    got = {tuple(r["terms"]): r for r in C.term_frequent_sets(spark, sf_dir(sf)).collect()}
+    assert {k: r["citations"] for k, r in got.items()} == want and want
+    for items, r in got.items():
+        assert r["size"] == len(items)
+        assert r["lift"] == pytest.approx(want[items] / n / math.prod(single[t] / n for t in items))
+
+
+def test_no_set_is_frequent_in_a_single_citation(spark):
+    one = spark.createDataFrame([(["a", "b", "c"],)], "terms array<string>")
+    assert C.frequent_sets(one, "terms", 0.005).count() == 0
+
+
 def _graph(folder, mode):
     e = duck("WITH " + Q._TERMS + f" SELECT src, dst FROM edges WHERE mode = '{mode}'", folder)
     v = duck("WITH " + Q._TERMS + f" SELECT DISTINCT term FROM members WHERE mode = '{mode}'", folder)
