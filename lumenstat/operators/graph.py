@@ -71,19 +71,22 @@ def degree_histogram(degrees: DataFrame, width: int = 10, by: Sequence[str] = ()
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, hub_edges: int = 1_000_000) -> DataFrame:
     """(id, component): the smallest id reachable from each vertex.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) contract every component into
     a star around its smallest vertex in O(log^2 n) rounds, not one round per
     hop.  The loop stops when the edge set is a union of stars pointing at
-    their roots, which is an exact test.
+    their roots, which is an exact test.  No task gets more than about
+    ``hub_edges`` edges of one vertex, or a thousandth of all edges.
     """
     e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
     e = cut_lineage(e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _is_star_forest(e):
-        e = cut_lineage(_small_star(_large_star(e)))
+        n = e.count()
+        hub = None if n <= hub_edges else max(n // 1000, hub_edges)
+        e = cut_lineage(_small_star(_large_star(e, hub), hub))
     roots = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return (
         vertices.select("id")
@@ -93,6 +96,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _with_smallest(e: DataFrame, hub: int | None) -> DataFrame:
+    """Each edge with ``_m``, the smallest ``b`` of its ``a``.  Vertices with
+    more than ``hub`` edges, of which there are a few thousand at most, learn
+    theirs by a broadcast, so that their edges stay where they are."""
+    smallest = e.groupBy("a").agg(F.min("b").alias("_m"), F.count(F.lit(1)).alias("_n"))
+    if hub is None:
+        return e.join(smallest.drop("_n"), "a")
+    hubs = F.broadcast(smallest.where(F.col("_n") > hub).drop("_n"))
+    others = e.join(hubs.select("a"), "a", "left_anti").join(smallest.where(F.col("_n") <= hub).drop("_n"), "a")
+    return e.join(hubs, "a").unionByName(others)
+
+
 def _is_star_forest(e: DataFrame) -> bool:
     """Every vertex has at most one root and no root has an edge of its own
     to a smaller vertex.  Edges always point from the larger vertex to the
@@ -103,27 +118,23 @@ def _is_star_forest(e: DataFrame) -> bool:
     return chained.unionByName(shared).isEmpty()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, hub: int | None) -> DataFrame:
     """Connect every larger neighbour of u to the smallest vertex of u's
     closed neighbourhood.  ``e`` is distinct with ``a > b``, so it and its
     mirror are disjoint and their union needs no deduplication."""
     sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    m = sym.groupBy("a").agg(F.min("b").alias("_m"))
     return (
-        sym.join(m, "a")
+        _with_smallest(sym, hub)
         .where(F.col("b") > F.col("a"))
         .select(F.col("b").alias("a"), F.least(F.col("a"), F.col("_m")).alias("b"))
         .distinct()
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, hub: int | None) -> DataFrame:
     """Connect u and each of its smaller neighbours to the smallest of them."""
-    down = e
-    m = down.groupBy("a").agg(F.min("b").alias("_m"))
-    moved = down.join(m, "a").select(F.col("b").alias("a"), F.col("_m").alias("b")).where(F.col("a") != F.col("b"))
-    own = m.select("a", F.col("_m").alias("b"))
-    return moved.unionByName(own).distinct()
+    ends = F.explode(F.array("a", "b")).alias("a")  # the vertex itself and its neighbour
+    return _with_smallest(e, hub).select(ends, F.col("_m").alias("b")).where(F.col("a") != F.col("b")).distinct()
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, weight: str | None = None, reset: float = 0.15,
@@ -181,26 +192,26 @@ def pagerank(vertices: DataFrame, edges: DataFrame, weight: str | None = None, r
     return state.select("id", F.col("r").alias("pagerank"))
 
 
-def bfs_hops(vertices: DataFrame, edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """(id, source, hops): fewest edges from each source (column ``source``,
-    an id) to every vertex it reaches, by a frontier-at-a-time breadth-first
-    search over all sources at once.  Unreached vertices have no row."""
-    adj = edges.select(F.col("src").alias("id"), F.col("dst").alias("nbr"))
-    adj = cut_lineage(adj.unionByName(adj.select(F.col("nbr").alias("id"), F.col("id").alias("nbr"))).distinct())
-    frontier = sources.select(F.col("source").alias("id"), "source").join(
-        vertices.select("id").distinct(), "id", "left_semi"
-    ).distinct()
-    visited = cut_lineage(frontier.withColumn("hops", F.lit(0)))
-    frontier = visited.select("id", "source")
-    hop = 0
-    while not frontier.isEmpty():
+def basket_hops(members: DataFrame, basket: str, item: str, sources: DataFrame) -> DataFrame:
+    """(id, source, hops): how few baskets lead from each source (column
+    ``source``, an item) to every item it reaches; two items of one basket are
+    one hop apart.
+
+    The search goes from items to their baskets and back, so no pair of items
+    is ever built.  A basket is new unless the last step saw it, and an item of
+    a new basket is new unless the last step reached it, so each step compares
+    with the step before only and every item is written once."""
+    m = cut_lineage(members.select(F.col(basket).alias("_b"), F.col(item).alias("id")).distinct())
+    last = cut_lineage(sources.select(F.col("source").alias("id"), "source").distinct().join(m, "id", "left_semi"))
+    reached, seen, hop = last.withColumn("hops", F.lit(0)), None, 0
+    while not last.isEmpty():
         hop += 1
-        reached = frontier.join(adj, "id").select(F.col("nbr").alias("id"), "source").distinct()
-        new = reached.join(visited.select("id", "source"), ["id", "source"], "left_anti")
-        new = cut_lineage(new)
-        visited = cut_lineage(visited.unionByName(new.withColumn("hops", F.lit(hop))))
-        frontier = new
-    return visited
+        found = last.join(m, "id").select("_b", "source").distinct()
+        baskets = cut_lineage(found if seen is None else found.join(seen, ["_b", "source"], "left_anti"))
+        items = baskets.join(m, "_b").select("id", "source").distinct()
+        last, seen = cut_lineage(items.join(last, ["id", "source"], "left_anti")), baskets
+        reached = reached.unionByName(last.withColumn("hops", F.lit(hop)))
+    return reached
 
 
 def dense_ids(df: DataFrame, col: str, out: str = "id", partitions: int | None = None) -> DataFrame:

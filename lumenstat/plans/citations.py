@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.operators.aggregate import top_k
 from lumenstat.operators.graph import (
-    bfs_hops,
+    basket_hops,
     connected_components,
     degree_histogram,
     dense_ids,
@@ -152,19 +152,6 @@ def graph_by_mode(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, pair_edges(members, "pmid", "term", by=["mode"])
 
 
-def mode_members(terms: DataFrame, mode: str) -> DataFrame:
-    """Distinct (pmid, term) of one mode."""
-    if mode not in MODES:
-        raise ValueError(f"unknown mode {mode!r}")
-    return members_by_mode(terms).where(F.col("mode") == mode).select("pmid", "term")
-
-
-def mode_graph(terms: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
-    """(vertices ``id``, edges ``src, dst, weight``) of one mode."""
-    v, e = graph_by_mode(terms)
-    return v.where(F.col("mode") == mode).select("id"), e.where(F.col("mode") == mode).drop("mode")
-
-
 def _graphs_materialized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both modes' vertex and edge tables written once to the checkpoint
     folder, for the iterative jobs that scan them many times."""
@@ -292,18 +279,13 @@ def term_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mode, the component of every term: its smallest reachable term.
 
     Linking each term to the smallest one of its citation connects the same
-    terms as all pairs would, with one edge per term and citation."""
-    members = cut_lineage(members_by_mode(_terms(spark, data_dir)))
-    first = members.groupBy("mode", "pmid").agg(F.min("term").alias("src"))
-    v = members.select("mode", F.col("term").alias("id"))
-    e = members.join(first, ["mode", "pmid"]).select("mode", "src", F.col("term").alias("dst"))
-    out = None
-    for mode in MODES:
-        comps = connected_components(
-            v.where(F.col("mode") == mode).select("id"), e.where(F.col("mode") == mode).drop("mode")
-        ).select(F.lit(mode).alias("mode"), F.col("id").alias("term"), "component")
-        out = comps if out is None else out.unionByName(comps)
-    return out
+    terms as all pairs would, with one edge per term and citation.  Both modes
+    are parts of one graph, so one loop serves them."""
+    members = members_by_mode(_terms(spark, data_dir)).select("pmid", F.struct("mode", "term").alias("id"))
+    linked = members.groupBy("pmid", "id.mode").agg(F.min("id").alias("src"), F.collect_set("id").alias("ids"))
+    linked = cut_lineage(linked.select("src", F.explode("ids").alias("dst")).distinct())
+    found = connected_components(linked.select(F.col("dst").alias("id")), linked)
+    return found.select("id.mode", "id.term", F.col("component.term").alias("component"))
 
 
 def term_component_sizes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -371,21 +353,13 @@ DEFAULT_LANDMARKS = ("Subjects, Human", "Cohort Designs")
 def term_shortest_paths(spark: SparkSession, data_dir: str, landmarks: Sequence[str] = DEFAULT_LANDMARKS) -> DataFrame:
     """Hops from every term of the full graph to each landmark present in it;
     null when unreachable."""
-    terms = _terms(spark, data_dir)
-    v, e = mode_graph(terms, "all")
-    v = v.persist()
-    try:
-        present = [r["id"] for r in v.where(F.col("id").isin(list(landmarks))).select("id").collect()]
-    finally:
-        v.unpersist()
-    if not present:
-        return spark.createDataFrame([], "term string, landmark string, hops int")
-    sources = spark.createDataFrame([(p,) for p in present], "source string")
-    hops = bfs_hops(v, e, sources)
-    grid = v.select(F.col("id").alias("term"), F.explode(F.array(*[F.lit(p) for p in present])).alias("landmark"))
-    return grid.join(
-        hops.select(F.col("id").alias("term"), F.col("source").alias("landmark"), "hops"), ["term", "landmark"], "left"
-    ).select("term", "landmark", F.col("hops").cast("int").alias("hops"))
+    members = cut_lineage(_terms(spark, data_dir).select("pmid", "term").distinct())
+    terms = members.select("term").distinct()
+    sources = terms.where(F.col("term").isin(list(landmarks))).select(F.col("term").alias("source"))
+    hops = basket_hops(members, "pmid", "term", sources).withColumnsRenamed({"id": "term", "source": "landmark"})
+    present = sources.agg(F.collect_list("source")).scalar()
+    grid = terms.select("term", F.explode(present).alias("landmark"))
+    return grid.join(hops, ["term", "landmark"], "left").select("term", "landmark", "hops")
 
 
 def term_vocabulary_ids(spark: SparkSession, data_dir: str) -> DataFrame:

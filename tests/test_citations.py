@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lumenstat.operators.graph import bfs_hops, connected_components, dense_ids, pagerank
+from lumenstat.operators.graph import basket_hops, connected_components, dense_ids, pagerank
 from lumenstat.plans import citations as C
 from lumenstat.plans import citations_sql as Q
 from lumenstat.sources.xml_terms import scan_xml_records
@@ -177,7 +177,8 @@ def test_small_graph_laws(spark):
     pr = {r["id"]: r["pagerank"] for r in pagerank(v, e).collect()}
     assert pr["c"] == pytest.approx(0.15) and pr["a"] == pytest.approx(1.0, rel=0.02)
     src = spark.createDataFrame([("a",)], "source string")
-    hops = {r["id"]: r["hops"] for r in bfs_hops(v, e, src).collect()}
+    pairs = e.select(F.struct("src", "dst").alias("pair"), F.explode(F.array("src", "dst")).alias("id"))
+    hops = {r["id"]: r["hops"] for r in basket_hops(pairs, "pair", "id", src).collect()}
     assert hops == {"a": 0, "b": 1}
 
 
@@ -225,3 +226,13 @@ def test_catalog_from_xml_files(spark, tmp_path):
     ]
     rejects = spark.read.parquet(str(tmp_path / "out" / "citation_catalog_rejects")).collect()
     assert sorted("<PMID>6" in r["record_xml"] for r in rejects) == [False, True]
+
+
+@pytest.mark.parametrize("hub_edges", [100, 1_000_000])
+def test_components_with_a_hub(spark, hub_edges):
+    """One vertex has over half of all edges."""
+    edges = [(0, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(5000, 7000)] + [(2999, 8000), (8000, 7000)]
+    e = spark.createDataFrame(edges, "src long, dst long")
+    v = e.select(F.explode(F.array("src", "dst")).alias("id")).unionByName(spark.createDataFrame([(9999,)], "id long"))
+    got = connected_components(v, e, hub_edges).groupBy("component").count().collect()
+    assert {tuple(r) for r in got} == {(0, 3000 + 2001 + 1), (9999, 1)}
