@@ -17,8 +17,8 @@ any partitioning.
 
 Rules for odd rows: a null or empty page has the text ''; a page without a url
 belongs to the host ''; a page that lacks its host's article element is judged
-by its own elements; an empty table gives an empty result; further columns are
-ignored.
+by its own elements; pages of any length are read whole, in time in proportion
+to it; an empty table gives an empty result; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -36,9 +36,17 @@ from pyspark.sql import functions as F
 
 from lumenstat.session import ensure_checkpoint_dir
 
-_HIDDEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title"
-_SKIPPED = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
-_TOKEN = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""")
+#: Elements whose content is no text of the page.
+_HIDDEN = frozenset(
+    "script style noscript template svg math iframe object canvas textarea select title button datalist".split()
+)
+#: A comment, a declaration or a tag.  Quotes only count after an equals sign.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/[^a-zA-Z])[^>]*>|"""
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""",
+    re.S,
+)
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?].*", re.S)
 _NAMED = re.compile(r"""\b(id|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -84,6 +92,43 @@ def _label(name: str, attributes: str, inside_article: bool) -> tuple[str, bool,
     return ".".join(words), other, may_be and not other and not names.isdisjoint(parts)
 
 
+def _tokens(source: str) -> Iterator[tuple[str, str, str, str]]:
+    """``(closing, name, attributes, text)`` of every tag or piece of text, in
+    order, without comments and hidden elements.  Hidden elements that are
+    closed in their own tag or never hide nothing."""
+    last = source.rfind(">") + 1  # no markup ends after this
+    never_closed: set[str] = set()
+    at = 0
+    while at < last:
+        begin = source.find("<", at, last)
+        if begin != at:
+            yield "", "", "", source[at : begin if begin >= 0 else last]
+            if begin < 0:
+                break
+        found = _MARKUP.match(source, begin)
+        if not found:
+            yield "", "", "", "<"
+            at = begin + 1
+            continue
+        at = found.end()
+        closing, name, attributes = found.groups()
+        if not name:
+            yield "", "", "", " "
+            continue
+        name = name.lower()
+        if name in _HIDDEN:
+            if not closing and not attributes.endswith("/") and name not in never_closed:
+                end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(source, at)
+                if end:
+                    at = end.end()
+                else:
+                    never_closed.add(name)
+            yield "", "", "", " "
+            continue
+        yield closing, name, attributes, ""
+    yield "", "", "", _UNFINISHED.sub("", source[max(at, last) :])
+
+
 def read_page(source: str) -> tuple[list[Block], list[str]]:
     """The blocks of a page in order, and the path of every element.  A block
     is ``other`` inside an element that is named as something else; a part of a
@@ -101,11 +146,12 @@ def read_page(source: str) -> tuple[list[Block], list[str]]:
             blocks.append(Block(text, [s[1] for s in stack[1:]], stack[-1][2]))
             doubts.append(stack[-1][3])
 
-    for closing, name, attributes, text in _TOKEN.findall(_SKIPPED.sub(" ", source)):
+    for closing, name, attributes, text in _tokens(source):
         if text:
             parts.append(text)
             continue
-        name = name.lower()
+        if not name:
+            continue
         if name in _INLINE:
             if name == "br":
                 parts.append(" ")
@@ -177,7 +223,7 @@ def host(url: Column) -> Column:
 
 def token_vectors(pages: DataFrame) -> DataFrame:
     """``host``, ``token``, ``pages`` that have it, its ``total`` occurrences,
-    the folded ``vector`` and the running text ``chars`` inside it.  The token ''
+    the folded ``vector`` and the running text ``chars`` in it.  The token ''
     stands for the page itself."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,8 +233,12 @@ def token_vectors(pages: DataFrame) -> DataFrame:
                 blocks, elements = read_page(source)
                 chars = _page_chars(blocks)
                 counts: dict[str, int] = defaultdict(int)
-                for token in ["", *elements, *map(_text_token, blocks)]:
+                for token in ["", *elements]:
                     counts[token] += 1
+                for block in blocks:
+                    counts[token := _text_token(block)] += 1
+                    for held in () if block.other else ("", token):
+                        chars[held] += len(block.text)
                 for token, n in counts.items():
                     entry = found.setdefault((name, token), [0, 0, 0, 0])
                     entry[0] += 1
@@ -207,35 +257,32 @@ def token_vectors(pages: DataFrame) -> DataFrame:
     )
 
 
-def templates(pages: DataFrame, fixed_text_pages: int = 8) -> DataFrame:
+def templates(pages: DataFrame) -> DataFrame:
     """``host``, the path of its ``article`` element and the tokens of its
     ``fixed`` text.
 
     Classes count that occur once a page in at least half of the host's pages.
-    Text is fixed if its class is that of the page itself, over at least
-    ``fixed_text_pages`` different pages; on fewer, or on copies of one page,
-    an article looks the same.
+    Text is fixed if its class is that of the page itself.  Where such text is
+    over three quarters of all, the pages are copies, and nothing is fixed.
     """
-    different = pages.groupBy(host(pages["url"]).alias("host")).agg(
-        F.countDistinct(F.xxhash64(F.coalesce("html", F.lit("")))).alias("different")
-    )
     tokens = token_vectors(pages).where("total = pages and (pages > 1 or token = '' or token like '/%')")
     number = F.max("pages").over(Window.partitionBy("host"))  # every page has the token ''
     frequent = tokens.withColumn("number", number).where("2 * pages >= number")
-    element = F.col("token").startswith("/")
-    classes = frequent.groupBy("host", "number", "vector").agg(
-        F.max(F.col("token") == "").alias("of_page"),
+    element, page = F.col("token").startswith("/"), F.col("token") == ""
+    classes = frequent.groupBy("host", "vector").agg(
+        F.max(F.when(page, F.col("chars"))).alias("page_chars"),  # null but for the class of the page
         F.collect_list(F.when(element, F.struct("token", "chars"))).alias("elements"),
-        F.collect_list(F.when(~element & (F.col("token") != ""), F.col("token"))).alias("texts"),
+        F.collect_list(F.when(~element & ~page, F.struct("token", "chars"))).alias("texts"),
     )
 
     def nest(rows: pd.DataFrame) -> pd.DataFrame:
         chars = {e["token"]: e["chars"] for elements in rows["elements"] for e in elements}
-        whole = rows["of_page"] & (rows["different"] >= fixed_text_pages)
-        fixed = [token for texts in rows.loc[whole, "texts"] for token in texts]
+        of_page = rows[rows["page_chars"].notna()].iloc[0]
+        common = 4 * sum(t["chars"] for t in of_page["texts"]) <= 3 * of_page["page_chars"]
+        fixed = [t["token"] for t in of_page["texts"]] if common else []
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "article": [article_element(chars)], "fixed": [fixed]})
 
-    return classes.join(different, "host").groupBy("host").applyInPandas(nest, "host string, article string, fixed array<string>")
+    return classes.groupBy("host").applyInPandas(nest, "host string, article string, fixed array<string>")
 
 
 def article_text(source: str, article: str, fixed: set[str]) -> str:

@@ -1,6 +1,9 @@
 """Page text and web archives on made-up pages."""
 
 import hashlib
+import time
+
+import pytest
 
 from lumenstat.llm import page_text, web_archive
 
@@ -48,6 +51,35 @@ def test_headline_and_introduction_stay(spark):
         assert text.split("\n") == [f"Title {i % 100}", f"{intro} {i % 100}", body]
 
 
+def test_template_text_goes_on_hosts_of_three_pages(spark, monkeypatch):
+    """Neutral names and no article element: only the template tells what the pages share."""
+    frame = "<body><div>Our site</div><div>Latest stories here</div><div><div>{}</div></div><div>Contact the team</div></body>"
+    articles = [f"Story {i} begins here. " + f"It goes on with {i} more words. " * 4 for i in range(3)]
+    pages = spark.createDataFrame([(i, "http://a.example/", frame.format(t)) for i, t in enumerate(articles)], PAGES)
+    extract = lambda: {r["page_id"]: r["text"] for r in page_text.extract(pages).collect()}
+    assert extract() == {i: t.strip() for i, t in enumerate(articles)}
+    no_template = page_text.templates(pages).selectExpr("host", "article", "cast(array() as array<string>) AS fixed")
+    monkeypatch.setattr(page_text, "templates", lambda _: no_template)
+    assert "Our site" in extract()[0]
+
+
+@pytest.mark.parametrize(
+    "markup",
+    ["<svg/>", "<iframe src='x'/>", "<canvas />", "<svg-icon></svg-icon>", "<select-box>", "<!-- no --!>", "<!-->", "<svg>",
+     '<div class="x""></div>', "<b title=it's></b>", "<button>Send</button>", '<i data-x="a>b"></i>', "<script>a<b</script >", "</ no>"],
+)
+def test_odd_markup_hides_nothing_else(markup):
+    blocks, _ = page_text.read_page(f"<p>Before {markup} after</p><p>2 < 3</p>tail <a hre")
+    assert " ".join(b.text for b in blocks) == "Before after 2 < 3 tail"
+
+
+def test_reading_takes_time_in_proportion_to_the_page():
+    for piece in ("<a ", "<svg>", '<a b="', "<!-", "</", "<p x='>"):
+        begin = time.process_time()
+        page_text.read_page(piece * 60_000)
+        assert time.process_time() - begin < 5, piece
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n" + "é" * 1000
     rows = [(1, "http://a/1", large), (2, "http://a/2", large), (3, None, large), (4, "http://a/4", "short"), (5, "http://a 5", "short"),
