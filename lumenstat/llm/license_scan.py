@@ -1,13 +1,14 @@
 """Find the license of every file, its own or its directory's.
 
-Candidates are the lines of a file that speak of rights, and the whole text of
-files named as licenses.  Each distinct candidate is compared once with
+Candidates are the parts of a file that speak of rights: single lines,
+paragraphs, whole comments, and the whole text of files named as licenses.  So
+a header counts as one notice however its lines are wrapped.  Each distinct candidate is compared once with
 license notices, by the cosine of TF-IDF vectors whose term frequencies count
 all candidates of all files.  A file without a notice of its own inherits from
 the nearest directory above it that holds a license file.
 
-Rules for odd rows: a null text has no notice; a file without a path has no
-directory and inherits nothing; of several notices the most similar one
+Rules for odd rows: a null text has no notice; a file without a path keeps its
+own notice, has no directory and inherits nothing; long texts are read whole; of several notices the most similar one
 counts, then the first in name order; rows that repeat a path are one file for
 the result's license but stay as many rows; an empty table gives an empty
 result; further columns are ignored.
@@ -20,14 +21,40 @@ from pyspark.sql import functions as F
 
 from lumenstat.session import cut_lineage
 
-#: License notices as their publishers recommend them, by SPDX identifier.
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+    "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+    "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF "
+    "THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_NO_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+
+#: License notices as their publishers recommend them, and the titles of license texts, by SPDX identifier.
 NOTICES: list[tuple[str, str]] = [
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-                   "compliance with the License."),
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-2-Clause", _BSD.format("")),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    ("BSD-3-Clause", _BSD.format(_NO_NAMES)),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
@@ -35,19 +62,36 @@ NOTICES: list[tuple[str, str]] = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            'documentation files (the "Software"), to deal in the Software without restriction, including without '
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 
 _RIGHTS = r"(?i)licen[cs]e|copyright|rights reserved|related rights|hereby granted|redistribut|spdx"
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying|copyright|notice)([._-].*)?$"
+#: What comment lines begin with; within a text such a line then begins with one control character.
+_COMMENT_MARK = r"(?:[#;%]+|//+!?|/?\*+/?|--+|<!--+)"
+_MARK, _END = "\x01", "\x02"
 _TERM = r"[a-z0-9]+(?:[.+-][a-z0-9]+)*"
 
 
@@ -56,6 +100,16 @@ def directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
+def _candidates(text: Column) -> Column:
+    """The lines, paragraphs and comments of a text that speak of rights."""
+    marked = F.regexp_replace(text, rf"(?m)^[ \t]*{_COMMENT_MARK}[ \t]*", _MARK)
+    comments = F.regexp_replace(F.regexp_replace(marked, rf"(?m)^[^{_MARK}\r\n].*$", _END), _MARK, "")
+    others = F.regexp_replace(marked, rf"(?m)^{_MARK}.*$", "")
+    paragraphs = F.split(F.concat_ws("\n\n", F.replace(comments, F.lit(_END), F.lit("\n")), others), r"\r?\n[ \t\r]*\n")
+    parts = F.concat(F.split(text, r"\r?\n"), paragraphs, F.split(comments, _END))
+    return F.filter(F.transform(parts, lambda p: F.trim(F.regexp_replace(p, r"\s+", " "))), lambda p: p.rlike(_RIGHTS))
+
+
 def _terms(notices: DataFrame) -> DataFrame:
     """``notice``, ``n``, ``term`` and how often the notice has it."""
     found = F.regexp_extract_all(F.lower("notice"), F.lit(_TERM), F.lit(0))
@@ -112,27 +166,30 @@ def scan(files: DataFrame, min_cosine: float = 0.7) -> DataFrame:
     ``license``, ``cosine`` of its own notice, and ``from_dir``, the directory
     it inherits the license from.  All three are null where nothing is found."""
     is_license = F.element_at(F.split("path", "/"), -1).rlike(_LICENSE_FILE)
-    lines = F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(_RIGHTS))
+    file = F.coalesce("path", F.concat(F.lit("\n"), F.sha2("text", 256)))  # a file without a path is known by its text
     whole = F.when(F.coalesce(is_license, F.lit(False)), F.array(F.col("text"))).otherwise(F.array().cast("array<string>"))
     candidates = cut_lineage(
         files.where(F.col("text").rlike(_RIGHTS) | is_license)
-        .select("path", is_license.alias("is_license"), F.explode(F.array_distinct(F.concat(lines, whole))).alias("notice"))
+        .select(
+            "path", file.alias("file"), is_license.alias("is_license"),
+            F.explode(F.array_distinct(F.concat(_candidates(F.col("text")), whole))).alias("notice"),
+        )
         .where("notice is not null")
     )
     matched = match_notices(candidates.groupBy("notice").agg(F.count(F.lit(1)).alias("n")), min_cosine)
     first = F.struct(-F.round("cosine", 9), "license")
     own = cut_lineage(
-        candidates.join(matched, "notice").groupBy("path", "is_license").agg(
+        candidates.join(matched, "notice").groupBy("path", "file", "is_license").agg(
             F.min_by("license", first).alias("license"), F.max("cosine").alias("cosine")
         )
     )
     holders = own.where("is_license and path is not null").withColumn("from_dir", directory(F.col("path")))
     licensed = holders.groupBy("from_dir").agg(F.min_by("license", first).alias("license"))
-    paths = files.select("path", directory(F.col("path")).alias("dir"))
+    paths = files.select("path", file.alias("file"), directory(F.col("path")).alias("dir"))
     inherited = _nearest(licensed, paths.select("dir").where("dir is not null").distinct())
-    own = own.select("path", F.col("license").alias("own_license"), "cosine")
+    own = own.select("file", F.col("license").alias("own_license"), "cosine")
     return (
-        paths.join(own, "path", "left")
+        paths.join(own, "file", "left")
         .join(inherited, "dir", "left")
         .select("path", F.coalesce("own_license", "license").alias("license"), "cosine",
                 F.when(F.col("own_license").isNull(), F.col("from_dir")).alias("from_dir"))

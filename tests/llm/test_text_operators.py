@@ -136,8 +136,42 @@ def test_licenses_are_found_and_inherited(spark):
         ("other/y.py", "words of no right"), ("top.py", ""), (None, "Released under the MIT License."),
     ]
     got = license_scan.scan(spark.createDataFrame(files, "path string, text string").withColumn("license", F.lit(1))).collect()
+    assert [r["license"] for r in got if r["path"] is None] == ["MIT"]
     assert {r["path"]: (r["license"], r["from_dir"]) for r in got if r["path"]} == {
         "a/LICENSE": ("Apache-2.0", None), "a/b/LICENSE.txt": ("MIT", None), "a/x.py": ("CC-BY-NC-4.0", None),
         "a/y.py": ("Apache-2.0", "a"), "a/b/c/d/z.py": ("MIT", "a/b"), "other/y.py": (None, None), "top.py": (None, None),
     }
     assert len(got) == len(files)
+
+
+def test_wrapped_headers_have_their_own_license(spark):
+    """Headers as their publishers word them, in several kinds of comments."""
+    gnu = (
+        "This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+        "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version."
+    )
+    warranty = "\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY."
+    headers = {
+        "GPL-3.0": gnu.format("program", ":", "General Public License", ",", 3) + warranty,
+        "GPL-2.0": gnu.format("program", ";", "General Public License", ";", 2) + warranty,
+        "LGPL-2.1": gnu.format("library", ";", "Lesser General Public\nLicense", ";", 2.1) + warranty,
+        "AGPL-3.0": gnu.format("program", ":", "Affero General Public License", ",", 3) + warranty,
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL "
+        "was not distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in '
+        "compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby "
+        "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "BSD-2-Clause": license_scan._BSD.format("").replace(". ", ".\n\n"),
+        "BSD-3-Clause": license_scan._BSD.format(license_scan._NO_NAMES).replace(", ", ",\n"),
+    }
+    marks = {"hash": ("", "# ", ""), "slashes": ("", "// ", ""), "star": ("/*\n", " * ", "\n */"), "none": ("", "", "")}
+    files = []
+    for name, header in headers.items():
+        for kind, (begin, mark, end) in marks.items():
+            text = begin + "\n".join((mark + line).rstrip() for line in ("Copyright (c) 2020 Some One\n\n" + header).split("\n")) + end
+            # a license without comment marks has a file of its own
+            files.append((f"{name}/{kind}/" + ("LICENSE" if kind == "none" else "x.c"), text + ("" if kind == "none" else "\nimport code\n")))
+    got = license_scan.scan(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in got} == {path: path.partition("/")[0] for path, _ in files}
+    assert license_scan.scan(spark.createDataFrame([], "path string, text string")).count() == 0
