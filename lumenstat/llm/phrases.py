@@ -25,21 +25,24 @@ from __future__ import annotations
 
 import copy
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenstat.llm.slices import slices
 from lumenstat.llm.word_hash import mix
 from lumenstat.session import cut_lineage
 
 LONGEST = 4
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
-#: Some million characters, up to a break.
-_PART = re.compile(f"(?s).{{1,{1 << 22}}}[^.,;:!?\n-\r]*")
+#: About a million characters, up to a break.
+_PART = re.compile(f"(?s).{{1,{1 << 20}}}[^.,;:!?\n-\r]*")
 _SALTS = 64
 
 
@@ -75,22 +78,18 @@ def _longer(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(hashes * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _phrases(lang: str, text: str, known: _Bits | None, counted: _Bits | None) -> Iterator[tuple[str, int]]:
-    """Phrases of one text with their counts: those whose parts are all in
+def _phrases(lang: str, text: str, known: _Bits | None, counted: _Bits | None) -> Iterator[tuple[list, np.ndarray]]:
+    """Phrases of one text with their counts, by length: those whose parts are all in
     ``known`` but not all in ``counted``.  Without ``known`` all phrases count;
     without ``counted`` single words do as well, and the empty phrase stands for
     the number of words."""
-    tokens = _BREAK.sub(b" . ", text.encode("utf-8", "replace").lower()).split()  # no word holds a "."
-    if not tokens:
-        return
+    text = text.encode("utf-8", "replace").lower() + b"."
+    tokens = _BREAK.sub(b" . ", text).split()  # no word holds a "."
     codes, distinct = pd.factorize(np.array(tokens, dtype=object))
     inside = np.array([w != b"." for w in distinct])[codes]
     words = _word_hashes(lang, list(distinct))[codes]
     if counted is None:
-        yield "", int(inside.sum())
-        for word, n in zip(distinct, np.bincount(codes), strict=True):
-            if word != b".":
-                yield word.decode(), int(n)
+        yield ["" if w == b"." else w.decode() for w in distinct], np.where(distinct == b".", inside.sum(), np.bincount(codes))
     hashes = words
     for length in range(2, LONGEST + 1):
         if len(inside) < 2:
@@ -107,24 +106,25 @@ def _phrases(lang: str, text: str, known: _Bits | None, counted: _Bits | None) -
                 key, _ = pd.factorize(key * len(distinct) + codes[at + i])
             first = np.zeros(key.max() + 1, dtype=np.int64)
             first[key[::-1]] = at[::-1]
-            for begin, n in zip(first.tolist(), np.bincount(key).tolist(), strict=True):
-                yield b" ".join(tokens[begin : begin + length]).decode(), n
+            yield [b" ".join(tokens[i : i + length]).decode() for i in first.tolist()], np.bincount(key)
         hashes = _longer(hashes[:-1], words[length - 1 :])
 
 
 def count_phrases(texts: DataFrame, known: _Bits | None = None, counted: _Bits | None = None) -> DataFrame:
     """``lang``, ``phrase`` and ``f``: see :func:`_phrases`."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for lang, group in frame.groupby("lang"):
-                for part in _PART.findall("\n".join(group["text"])):
-                    found = list(_phrases(lang, part, known, counted))
-                    if found:
-                        phrases, counts = zip(*found, strict=True)
-                        yield pd.DataFrame({"lang": lang, "phrase": phrases, "f": counts})
-
-    found = texts.mapInPandas(count, "lang string, phrase string, f bigint")
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(rows, "text"):
+            texts: dict[str, list[str]] = defaultdict(list)
+            for lang, text in zip(*[part.column(c).to_pylist() for c in ("lang", "text")], strict=True):
+                texts[lang].append(text)
+            for lang, own in texts.items():
+                for piece in _PART.finditer("\n".join(own)):
+                    for phrases, counts in _phrases(lang, piece[0], known, counted):
+                        columns = [pa.array([lang] * len(phrases)), pa.array(phrases), pa.array(counts, pa.int64())]
+                        yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "f"])
+
+    found = texts.mapInArrow(count, "lang string, phrase string, f bigint")
     return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
