@@ -122,8 +122,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     bytes decoded from them."""
     ranks = token_ids.read_ranks()
     encoded = token_ids.encode(_table(spark, data_dir, "documents"), ranks)
-    decoded = encoded.select("doc_id", "ids", token_ids.decode(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select(
+    return token_ids.decode(encoded, ranks).select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

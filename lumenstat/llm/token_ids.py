@@ -19,18 +19,18 @@ from __future__ import annotations
 import base64
 import json
 import os
-import pickle
 import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenstat.llm.slices import slices
 from lumenstat.session import cut_lineage
 
 #: White space as Unicode defines it.
@@ -44,7 +44,7 @@ _PART = re.compile(f"(?s).{{1,{1 << 20}}}[{_SPACE}]*[^{_SPACE}]*")
 
 DICTIONARY_WORDS = 1 << 19
 _BUCKETS = 1 << 12
-_KNOWN_CHUNKS = 400_000
+_KNOWN_CHUNKS = 100_000
 _RARE = "|"  # stands before and after the bytes of a word to be folded
 
 
@@ -63,21 +63,22 @@ def _chunks(text: str) -> Iterator[str]:
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``, its number of occurrences in all texts."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word = regex.compile(WORD)
-        for frame in frames:
+        for batch in rows:
             chunks: Counter[str] = Counter()
-            for text in frame["text"]:
-                chunks.update(_chunks(text))
+            for part in slices([batch], "text"):
+                for text in part.column("text").to_pylist():
+                    chunks.update(_chunks(text))
             words: Counter[str] = Counter()
             for chunk, n in chunks.items():
                 for w in word.findall(chunk):
                     words[w] += n
-            if words:
-                yield pd.DataFrame({"word": list(words.keys()), "n": list(words.values())})
+            columns = [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n"])
 
     texts = docs.select("text").where("text <> ''")
-    return texts.mapInPandas(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -182,28 +183,30 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], dictionary_words: int = DIC
     known = dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True))
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _Chunks(shared.value)
-        for frame in frames:
-            ids = ["".join([chunks[c] for c in _chunks(text)]) for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": ids})
+        for part in slices(rows, "text"):
+            ids = ["".join([chunks[c] for c in _chunks(text)]) for text in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.string())], names=["doc_id", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.mapInPandas(look_up, f"doc_id {id_type}, ids string")
+    found = texts.mapInArrow(look_up, f"doc_id {id_type}, ids string")
     parts = F.split("ids", re.escape(_RARE))  # every second one is a word to be folded
     fold = lambda part, i: F.when(i % 2 == 1, _hex_ids(merged_ids(F.unhex(part), ranks))).otherwise(part)
     return found.select("doc_id", F.unhex(F.array_join(F.transform(parts, fold), "")).alias("ids"))
 
 
-def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that ``ids``, in the form of :func:`encode`, stand for."""
-    pieces = pickle.dumps([piece for piece, _ in sorted(ranks.items(), key=lambda item: item[1])])
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded``, of the form that :func:`encode` returns, with the bytes that
+    the ids stand for as ``decoded``."""
+    pieces = [piece for piece, _ in sorted(ranks.items(), key=lambda item: item[1])]
 
-    @F.pandas_udf("binary")
-    def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = pickle.loads(pieces).__getitem__
-        for batch in batches:
-            yield pd.Series([b"".join(map(piece, np.frombuffer(b, dtype="<u4").tolist())) for b in batch], dtype=object)
+    def join(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(rows, "ids"):
+            ids = [np.frombuffer(i, dtype="<u4").tolist() for i in part.column("ids").to_pylist()]
+            decoded = pa.array([b"".join(map(pieces.__getitem__, i)) for i in ids], pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*part.schema.names, "decoded"])
 
-    return join(ids)
+    id_type = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(join, f"doc_id {id_type}, ids binary, decoded binary")

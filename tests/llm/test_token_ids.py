@@ -6,11 +6,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
-from lumenstat.llm import packing, queries, token_ids
+from lumenstat.llm import packing, queries, slices, token_ids
 
 # Made-up texts: contractions, digits, symbols, odd white space, other scripts, one long word.
 TEXTS = [
@@ -70,10 +70,17 @@ def test_frequent_words_stay_within_the_limit(spark):
 
 def test_empty_table(spark, documents, ranks):
     out = token_ids.encode(documents([]), ranks)
-    assert out.select(token_ids.decode(F.col("ids"), ranks)).count() == 0
+    assert token_ids.decode(out, ranks).count() == 0
 
 
 def test_long_texts_are_split_between_words(tokenizer):
     text = "some words  and\n\nspaces   " * 90_000
     assert "".join(token_ids._chunks(text)) == text
     assert len(list(token_ids._chunks(text))) == len(token_ids._CHUNK.findall(text))
+
+
+def test_batches_are_cut_by_size():
+    texts = ["a" * 5, None, "b" * 30, "", "c", "d" * 4, "e" * 9]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    parts = [p.column("text").to_pylist() for p in slices.slices([batch, batch.slice(0, 0)], "text", limit=10)]
+    assert [t for part in parts for t in part] == texts and len(parts) > 2
