@@ -1,7 +1,7 @@
 """Find the license of every file, its own or its directory's.
 
 Candidates are the parts of a file that speak of rights: single lines,
-paragraphs, whole comments, and the whole text of files named as licenses.  So
+paragraphs and wholes of comments, and those of files named as licenses.  So
 a header counts as one notice however its lines are wrapped.  Each distinct candidate is compared once with
 license notices, by the cosine of TF-IDF vectors whose term frequencies count
 all candidates of all files.  A file without a notice of its own inherits from
@@ -100,13 +100,15 @@ def directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def _candidates(text: Column) -> Column:
-    """The lines, paragraphs and comments of a text that speak of rights."""
+def _candidates(text: Column, is_license: Column) -> Column:
+    """The lines of a text that speak of rights, and such paragraphs and wholes
+    of its comments or, in a license file, of all its text."""
     marked = F.regexp_replace(text, rf"(?m)^[ \t]*{_COMMENT_MARK}[ \t]*", _MARK)
     comments = F.regexp_replace(F.regexp_replace(marked, rf"(?m)^[^{_MARK}\r\n].*$", _END), _MARK, "")
     others = F.regexp_replace(marked, rf"(?m)^{_MARK}.*$", "")
-    paragraphs = F.split(F.concat_ws("\n\n", F.replace(comments, F.lit(_END), F.lit("\n")), others), r"\r?\n[ \t\r]*\n")
-    parts = F.concat(F.split(text, r"\r?\n"), paragraphs, F.split(comments, _END))
+    paragraphs = F.split(F.concat_ws("\n\n", F.replace(comments, F.lit(_END), F.lit("\n")), F.when(is_license, others)), r"\r?\n[ \t\r]*\n")
+    whole = F.when(is_license, F.array(text)).otherwise(F.array().cast("array<string>"))
+    parts = F.concat(F.split(text, r"\r?\n"), paragraphs, F.split(comments, _END), whole)
     return F.filter(F.transform(parts, lambda p: F.trim(F.regexp_replace(p, r"\s+", " "))), lambda p: p.rlike(_RIGHTS))
 
 
@@ -165,14 +167,13 @@ def scan(files: DataFrame, min_cosine: float = 0.7) -> DataFrame:
     """One row per row of ``files`` (``path``, ``text``): ``path``,
     ``license``, ``cosine`` of its own notice, and ``from_dir``, the directory
     it inherits the license from.  All three are null where nothing is found."""
-    is_license = F.element_at(F.split("path", "/"), -1).rlike(_LICENSE_FILE)
+    is_license = F.coalesce(F.element_at(F.split("path", "/"), -1).rlike(_LICENSE_FILE), F.lit(False))
     file = F.coalesce("path", F.concat(F.lit("\n"), F.sha2("text", 256)))  # a file without a path is known by its text
-    whole = F.when(F.coalesce(is_license, F.lit(False)), F.array(F.col("text"))).otherwise(F.array().cast("array<string>"))
     candidates = cut_lineage(
         files.where(F.col("text").rlike(_RIGHTS) | is_license)
         .select(
             "path", file.alias("file"), is_license.alias("is_license"),
-            F.explode(F.array_distinct(F.concat(_candidates(F.col("text")), whole))).alias("notice"),
+            F.explode(F.array_distinct(_candidates(F.col("text"), is_license))).alias("notice"),
         )
         .where("notice is not null")
     )
