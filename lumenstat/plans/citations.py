@@ -30,6 +30,7 @@ from lumenstat.operators.graph import (
     vertex_degrees,
 )
 from lumenstat.session import cut_lineage
+from lumenstat.sources.xml_terms import elements
 from lumenstat.tables import load
 
 MODES = ("all", "major")
@@ -53,13 +54,18 @@ def parse_records(records: DataFrame, *keep: str) -> DataFrame:
     pmid = F.trim(F.col("x.PMID._VALUE")).try_cast("long")
     corrupt = F.col("x._corrupt_record").isNotNull() | pmid.isNull()
 
-    def names(condition: str) -> Column:
-        # paths are only evaluated on records that parse
-        return F.when(~corrupt, F.xpath("record_xml", F.lit(f"//DescriptorName[{condition}]/text()")))
+    # an element's text is that of all markup inside it; paths are only evaluated on records that parse
+    named = F.when(
+        ~corrupt,
+        F.transform(elements("record_xml", "DescriptorName"), lambda e: F.xpath_string(e, F.lit(f"concat(/*/{MAJOR}, ':', /*)"))),
+    )
+    flagged = parsed.select("file_name", "record_no", pmid.alias("pmid"), corrupt.alias("corrupt"), named.alias("named"), *keep)
+
+    def names(major: str) -> Column:
+        return F.transform(F.filter("named", lambda n: n.startswith(major)), lambda n: F.substr(n, F.lit(len(major) + 1)))
 
-    return parsed.select(
-        "file_name", "record_no", pmid.alias("pmid"), corrupt.alias("corrupt"),
-        names(MAJOR).alias("major"), names(f"not({MAJOR})").alias("minor"), *keep,
+    return flagged.select(
+        "file_name", "record_no", "pmid", "corrupt", names("true:").alias("major"), names("false:").alias("minor"), *keep
     )
 
 
@@ -118,7 +124,7 @@ def citation_catalog(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     def names(listed: Column) -> Column:
         return F.array_distinct(F.array_compact(F.transform(listed, text)))
 
-    paragraphs = F.xpath("record_xml", F.lit("//AbstractText//text()"))
+    paragraphs = F.transform(elements("record_xml", "AbstractText"), lambda e: F.xpath_string(e, F.lit("/*")))
     row = F.struct(
         created_on("record_xml").alias("created"),
         text(F.xpath_string("record_xml", F.lit("//ArticleTitle"))).alias("title"),

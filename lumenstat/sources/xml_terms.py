@@ -1,4 +1,4 @@
-"""Citation records straight from XML files.
+"""Citation records straight from XML files, and whole elements out of a record.
 
 Files are cut into records at the closing tags by Spark's text reader, so one
 large file spreads over many tasks, and a record that is cut off costs no
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,15 @@ def scan_xml_records(spark: SparkSession, paths: str | Sequence[str], tag: str =
         F.col("part").alias("record_no"),
         F.when(closed, F.concat("text", F.lit(end))).otherwise(F.col("text")).alias("record_xml"),
     )
+
+
+def elements(record: Column | str, tag: str) -> Column:
+    """Every ``tag`` element of a well-formed record as written, at any depth:
+    ``array<string>``.  What stands in comments or CDATA sections is no element;
+    of elements of that name inside one another, the innermost is taken."""
+    unread = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+    attributes = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+    inside = rf"(?:[^<]++|{unread}|<(?!/?{tag}[\s/>]))*+"
+    element = rf"<{tag}(?=[\s/>]){attributes}>(?:(?<=/>)|{inside}</{tag}\s*>)"
+    found = F.regexp_extract_all(record, F.lit(f"(?s){unread}|{element}"), F.lit(0))
+    return F.filter(found, lambda part: part.startswith(f"<{tag}"))

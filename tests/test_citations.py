@@ -204,6 +204,26 @@ def test_unparsable_record_is_rejected(spark):
     assert [tuple(r) for r in rejects.collect()] == [("f", 2)]
 
 
+def test_markup_inside_names_and_abstracts_belongs_to_their_text(spark):
+    # made-up record: names with markup, CDATA, comments and odd attributes
+    names = """<DescriptorName UI='a>"b' MajorTopicYN='Y'>Q <![CDATA[& A </DescriptorName>]]> Set</DescriptorName>
+        <DescriptorName MajorTopicYN="N">Fe<sub>2</sub>O<!-- </DescriptorName> --></DescriptorName><DescriptorName/>
+        <!-- <DescriptorName>Hidden</DescriptorName> --><![CDATA[<DescriptorName>Quoted</DescriptorName>]]>
+        <DescriptorName UI="x/">Plain</DescriptorName ><DescriptorNameList>No name</DescriptorNameList>"""
+    long = "word &lt; <i>x</i> " * 5_000
+    abstract = f"<AbstractText>CO<sub>2</sub> levels</AbstractText><AbstractText/><AbstractText> {long}</AbstractText>"
+    record = f"<MedlineCitation><PMID>5</PMID>{abstract}<List>{names}</List></MedlineCitation>"
+    recs = spark.createDataFrame([("f", 1, record)], SCHEMAS["citation_records"])
+    terms, _ = C.extract_terms(recs)
+    assert {tuple(r) for r in terms.collect()} == {
+        (5, "Q & A </DescriptorName> Set", True), (5, "Fe2O", False), (5, "Plain", False)
+    }
+    catalog, _ = C.citation_catalog(recs)
+    row = catalog.first()
+    assert row["abstract"] == "CO2 levels " + ("word < x " * 5_000).strip()
+    assert (row["descriptors"], row["major_descriptors"]) == (3, 1)
+
+
 def test_catalog_from_xml_files(spark, tmp_path):
     # made-up file: a whole record, one that is cut off, one without its own
     # number, and one with an impossible date and no texts
