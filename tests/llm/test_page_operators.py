@@ -93,6 +93,27 @@ def test_archives_round_trip(spark, tmp_path):
         assert (got[i]["record_type"], got[i]["refers_to"]) == (("revisit", 3) if i in (1, 2) else ("response", None))
 
 
+def test_pages_without_id_and_payloads_that_end_in_line_breaks(spark, tmp_path):
+    shared, lonely = "s" * 1000, "t" * 1000
+    ends = ["a\r\n", "a\r\n\r", "\r\n\r\n", "\r\n" * 40_000, "\n", "\r", "a\r\n\r\n\r\n"]
+    rows = [(None, None, shared), (7, None, shared), (None, None, lonely), (None, "http://a/n", lonely)]
+    rows += [(100 + i, f"http://a/{i}", text) for i, text in enumerate(ends * 3)]
+    pages = spark.createDataFrame(rows, PAGES).coalesce(2)
+    web_archive.write_archives(pages, str(tmp_path / "w"), records_per_file=4)
+    got = web_archive.read_archives(spark, str(tmp_path / "w"), with_text=True).collect()
+    assert sorted((r["page_id"] or 0, r["html"]) for r in got) == sorted((i or 0, text) for i, _, text in rows)
+    assert sorted((r["html"], r["record_type"], r["refers_to"]) for r in got if r["page_id"] is None) == [
+        (shared, "revisit", 7), (lonely, "response", None), (lonely, "response", None)
+    ]
+
+
+def test_an_archive_cut_off_inside_a_record_is_an_error():
+    head = b"WARC/1.1\r\nContent-Length: 9"
+    assert [block for _, block in web_archive.parse_archive([head, b"123\r\n", b"", b""])] == [b"123\r\n\r\n\r\n"[:9]]
+    with pytest.raises(ValueError, match="inside a record"):
+        list(web_archive.parse_archive([head, b"123"]))
+
+
 def test_empty_archive(spark, tmp_path):
     web_archive.write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "w"))
     assert web_archive.read_archives(spark, str(tmp_path / "w")).count() == 0
