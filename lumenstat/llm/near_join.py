@@ -197,6 +197,12 @@ def near_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall
     that links of similar texts lead to; ``text_id``, the smallest ``doc_id``
     with the same word sequence; and ``n_links``, how many different texts are
     similar to this one."""
+    return _classes(docs, words, threshold, recall).drop("text_key", "names_class")
+
+
+def _classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """The columns of :func:`near_classes`; ``text_key``, a hash of the text; and
+    ``names_class``, whether id and text are those that stand for the class."""
     length = prefix_length(threshold, recall)
     labelled = cut_lineage(_label_rows(docs, words, length))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key"))
@@ -233,18 +239,27 @@ def near_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall
     roots = connected_components(
         texts.select(F.col("code").alias("id")), links.select(F.col("code").alias("src"), F.col("root").alias("dst"))
     ).select(F.col("id").alias("code"), "component")
-    named = texts.select("code", "text_id").join(roots, "code")
-    classes = named.groupBy("component").agg(F.min("text_id").alias("class_id"))
+    named = texts.select("code", "text_id", F.col("text_key").alias("first_key")).join(roots, "code")
+    least = F.min(F.struct(F.col("text_id").isNull().alias("missing"), "text_id", "first_key")).alias("least")
+    classes = named.groupBy("component").agg(least).select(
+        "component", F.col("least.text_id").alias("class_id"), F.col("least.first_key").alias("class_key")
+    )
     counts = links.groupBy("code").agg(F.sum("links").alias("n_links"))
     described = named.join(classes, "component").join(counts, "code", "left")
-    return labelled.select("doc_id", "code").join(described, "code", "left").select(
+    names_class = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key"))
+    return labelled.select("doc_id", "text_key", "code").join(described, "code", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("text_id", "doc_id").alias("text_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_key",
+        (F.col("code").isNull() | names_class).alias("names_class"),  # a text without words is alone
     )
 
 
 def without_near_copies(docs: DataFrame, **params) -> DataFrame:
     """The rows of ``docs`` whose document gives its class the name: one
-    document of every group of similar ones, and all others."""
-    dropped = near_classes(docs, **params).where("doc_id != class_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    document of every group of similar ones, and all others.  Rows are told
+    apart by id and text, so different texts may share an id or have none."""
+    dropped = _classes(docs, **params).where("not names_class").select(
+        F.col("doc_id").alias("_dropped"), F.col("text_key").alias("_dropped_key")
+    ).distinct()
+    same = docs["doc_id"].eqNullSafe(dropped["_dropped"]) & (F.xxhash64(docs["text"]) == dropped["_dropped_key"])
+    return docs.join(dropped, same, "left_anti")

@@ -73,5 +73,15 @@ def test_one_of_each_group_stays(documents):
     assert near_join.near_classes(documents([])).count() == 0
 
 
+def test_dropping_copies_spares_other_texts_with_their_id(documents):
+    rng = random.Random(8)
+    base, lonely = words(rng, 100), " ".join(words(rng, 80))
+    copies = [" ".join(base[i:]) for i in range(4)]
+    rows = [(5, copies[0], "a"), (3, copies[1], "a"), (3, copies[2], "a"), (None, copies[3], "a"), (5, lonely, "b"), (None, lonely[:-200], "b")]
+    kept = [(r["doc_id"], r["text"]) for r in near_join.without_near_copies(documents(rows)).collect()]
+    assert len(kept) == 3 and {(5, lonely), (None, lonely[:-200])} < set(kept)
+    assert [i for i, text in kept if text in copies] == [3]
+
+
 def test_prefixes_are_shortened_to_the_recall():
     assert near_join.prefix_length(0.8, 0.5) > near_join.prefix_length(0.8, 0.999) >= 3
