@@ -2,13 +2,15 @@
 
 Phrases are counted by Toivonen's method.  A sample of the documents proposes
 phrases.  One pass over all documents then counts these and their negative
-border exactly: every phrase whose two parts, without its last or its first
-word, are proposed or single words.  Where a phrase of the border turns out to
-be frequent, a further pass counts the phrases that can only now be frequent,
-until none is left.  So the counts are exact whatever the sample held.
-
-The proposals travel to the tasks as a bitmap of fixed size.  Phrases that
-share a bit with a proposal are counted too, which costs time but changes no
+border: every phrase whose two parts, without its last or its first word, are
+proposed or single words.  This pass counts 64-bit hashes, so that rare phrases,
+which are most of the border, never leave a task as text.  A second pass counts
+the text of the frequent ones exactly, together with the closure of what the
+sample missed: phrases not counted before, all of whose parts can be frequent.
+So two passes suffice, and the counts are exact whatever the sample held.
+
+Both sets of phrases travel to the tasks as bitmaps of fixed size.  Phrases that
+share a bit with another are counted too, which costs time but changes no
 result.
 
 A phrase never crosses punctuation or a line end.  Its score is low if its
@@ -23,7 +25,6 @@ ignored.
 
 from __future__ import annotations
 
-import copy
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenstat.llm.slices import slices
-from lumenstat.llm.word_hash import mix
+from lumenstat.llm.word_hash import mix, word_hashes
 from lumenstat.session import cut_lineage
 
 LONGEST = 4
@@ -53,24 +54,9 @@ class _Bits:
         self.shift = np.uint64(64 - size_log2)
         self.words = np.zeros(1 << (size_log2 - 6), dtype=np.uint64)
 
-    def copy(self) -> _Bits:
-        other = copy.copy(self)
-        other.words = self.words.copy()
-        return other
-
-    def place(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The word of the bitmap and the bit in it that each hash stands for."""
-        slots = hashes >> self.shift
-        return slots >> np.uint64(6), np.uint64(1) << (slots & np.uint64(63))
-
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        at, bit = self.place(hashes)
-        return self.words[at] & bit != 0
-
-
-def _word_hashes(lang: str, words: list[bytes]) -> np.ndarray:
-    seed = xxhash.xxh32_intdigest(lang.encode())
-    return np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words], dtype=np.uint64)
+        slots = hashes >> self.shift
+        return (self.words[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) != 0
 
 
 def _longer(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -78,98 +64,111 @@ def _longer(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(hashes * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _phrases(lang: str, text: str, known: _Bits | None, counted: _Bits | None) -> Iterator[tuple[list, np.ndarray]]:
-    """Phrases of one text with their counts, by length: those whose parts are all in
-    ``known`` but not all in ``counted``.  Without ``known`` all phrases count;
-    without ``counted`` single words do as well, and the empty phrase stands for
-    the number of words."""
-    text = text.encode("utf-8", "replace").lower() + b"."
-    tokens = _BREAK.sub(b" . ", text).split()  # no word holds a "."
-    codes, distinct = pd.factorize(np.array(tokens, dtype=object))
-    inside = np.array([w != b"." for w in distinct])[codes]
-    words = _word_hashes(lang, list(distinct))[codes]
-    if counted is None:
-        yield ["" if w == b"." else w.decode() for w in distinct], np.where(distinct == b".", inside.sum(), np.bincount(codes))
-    hashes = words
-    for length in range(2, LONGEST + 1):
-        if len(inside) < 2:
-            return
-        take = inside = inside[:-1] & inside[1:]  # both parts lie within a piece
-        for bits, wanted in ((known, True), (counted, False)):
-            if bits is not None:
-                held = bits.holds(hashes)
-                take = take & ((held[:-1] & held[1:]) == wanted)
-        at = np.flatnonzero(take)
-        if len(at):
-            key = codes[at]
-            for i in range(1, length):
-                key, _ = pd.factorize(key * len(distinct) + codes[at + i])
-            first = np.zeros(key.max() + 1, dtype=np.int64)
-            first[key[::-1]] = at[::-1]
-            yield [b" ".join(tokens[i : i + length]).decode() for i in first.tolist()], np.bincount(key)
-        hashes = _longer(hashes[:-1], words[length - 1 :])
-
-
-def count_phrases(texts: DataFrame, known: _Bits | None = None, counted: _Bits | None = None) -> DataFrame:
-    """``lang``, ``phrase`` and ``f``: see :func:`_phrases`."""
+class _Words:
+    """The words of a text in order, with a mark wherever a piece ends."""
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(rows, "text"):
-            texts: dict[str, list[str]] = defaultdict(list)
-            for lang, text in zip(*[part.column(c).to_pylist() for c in ("lang", "text")], strict=True):
-                texts[lang].append(text)
-            for lang, own in texts.items():
-                for piece in _PART.finditer("\n".join(own)):
-                    for phrases, counts in _phrases(lang, piece[0], known, counted):
-                        columns = [pa.array([lang] * len(phrases)), pa.array(phrases), pa.array(counts, pa.int64())]
-                        yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "f"])
+    def __init__(self, lang: str, text: str):
+        text = _BREAK.sub(b" . ", text.encode("utf-8", "replace").lower() + b".")
+        self.tokens = text.split()  # no word holds a "."
+        self.codes, self.distinct = pd.factorize(np.array(self.tokens, dtype=object))
+        self.inside = np.array([w != b"." for w in self.distinct])[self.codes]
+        hashes, _ = word_hashes([b" ".join(self.distinct).decode()])
+        self.hashes = mix(hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode())))[self.codes]
 
-    found = texts.mapInArrow(count, "lang string, phrase string, f bigint")
-    return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length, hashes and a mask of those that lie within a piece, for each length."""
+        hashes, inside = self.hashes, self.inside
+        yield 1, hashes, inside
+        for length in range(2, LONGEST + 1):
+            if len(inside) < 2:
+                return
+            hashes, inside = _longer(hashes[:-1], self.hashes[length - 1 :]), inside[:-1] & inside[1:]
+            yield length, hashes, inside
 
 
-def _phrase_hash(lang: str, phrase: str) -> np.ndarray:
-    words = _word_hashes(lang, phrase.encode().split(b" "))
-    h = words[:1]
-    for i in range(1, len(words)):
-        h = _longer(h, words[i : i + 1])
-    return h
+def _both_parts(held: np.ndarray) -> np.ndarray:
+    """Whether a phrase without its last and without its first word is held."""
+    return held[:-1] & held[1:]
 
 
-def _extend(known: _Bits, phrases: DataFrame) -> bool:
-    """Add ``phrases`` that can be part of a longer one to ``known``; false if
-    it held them all."""
+def _texts_by_language(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
+    for part in slices(rows, "text"):
+        texts: dict[str, list[str]] = defaultdict(list)
+        for lang, text in zip(*[part.column(c).to_pylist() for c in ("lang", "text")], strict=True):
+            texts[lang].append(text)
+        for lang, own in texts.items():
+            for piece in _PART.finditer("\n".join(own)):
+                yield lang, _Words(lang, piece[0])
 
-    def missing(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [_phrase_hash(lang, phrase) for lang, phrase in zip(frame["lang"], frame["phrase"], strict=True)]
-            hashes = np.concatenate([np.empty(0, dtype=np.uint64), *found])
-            at, bit = known.place(hashes[~known.holds(hashes)])
-            yield pd.DataFrame({"at": at.astype(np.int64), "bit": bit.view(np.int64)})
 
-    parts = phrases.where((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < LONGEST)).select("lang", "phrase")
-    added = parts.mapInPandas(missing, "at bigint, bit bigint").groupBy("at").agg(F.bit_or("bit").alias("bits"))
-    rows = added.toPandas()  # a row for each word of the bitmap at most
-    known.words[rows["at"].to_numpy(dtype=np.int64)] |= rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return len(rows) > 0
+def _often(texts: DataFrame, least: int, bits_log2: int, known: _Bits | None = None) -> _Bits:
+    """The phrases found ``least`` times or more, among words and the phrases
+    whose parts are both in ``known`` (all phrases without it).  Phrases are
+    counted by their hashes, so a few rarer ones may be held as well."""
+
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _texts_by_language(rows):
+            found, held = [], None
+            for _, hashes, inside in words.phrases():
+                found.append(hashes[inside if held is None else inside & _both_parts(held)])
+                held = None if known is None else known.holds(hashes)
+            codes, distinct = pd.factorize(np.concatenate(found))
+            columns = [pa.array(distinct.view(np.int64)), pa.array(np.bincount(codes, minlength=len(distinct)), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["hash", "f"])
+
+    bits = _Bits(bits_log2)
+    often = texts.mapInArrow(count, "hash bigint, f bigint").groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    slot = F.shiftrightunsigned("hash", 64 - bits_log2)
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    rows = (
+        often.select(slot.alias("slot"))
+        .groupBy(F.shiftright("slot", 6).alias("at"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .toPandas()  # a row for each word of the bitmap at most
+    )
+    bits.words[rows["at"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    return bits
+
+
+def _count_exactly(texts: DataFrame, known: _Bits, often: _Bits) -> DataFrame:
+    """``lang``, ``phrase`` and ``f`` of every phrase that can be frequent: its
+    parts can be, and it is in ``often`` or was not counted for it."""
+
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _texts_by_language(rows):
+            phrases, counts = [b""], [np.array([words.inside.sum()])]
+            able = held = None
+            for length, hashes, inside in words.phrases():
+                take = inside & often.holds(hashes)
+                if length > 1:
+                    take = inside & _both_parts(able) & (often.holds(hashes) | ~_both_parts(held))
+                able, held = take, known.holds(hashes)
+                at = np.flatnonzero(take)
+                if not len(at):
+                    break
+                key = words.codes[at]
+                for i in range(1, length):
+                    key, _ = pd.factorize(key * len(words.distinct) + words.codes[at + i])
+                key, distinct = pd.factorize(key)
+                first = np.zeros(len(distinct), dtype=np.int64)
+                first[key[::-1]] = at[::-1]
+                phrases += [b" ".join(words.tokens[i : i + length]) for i in first.tolist()]
+                counts.append(np.bincount(key))
+            columns = [pa.array([lang] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.concatenate(counts), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "f"])
+
+    found = texts.mapInArrow(count, "lang string, phrase string, f bigint")
+    return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, sample: float = 1 / 16, bits_log2: int = 25) -> DataFrame:
     """``lang``, ``phrase`` and exact ``f`` of all phrases of one to four words
     with ``f >= least``.  The empty phrase counts all words of a language."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text <> ''")
-    known = _Bits(bits_log2)
     in_sample = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample * (1 << 20))
-    _extend(known, count_phrases(texts.where(in_sample)).where(F.col("f") >= max(2, int(least * sample))))
-
-    found = cut_lineage(count_phrases(texts, known).where((F.col("f") >= least) | (F.col("phrase") == "")))
-    frequent = found
-    while True:  # each pass closes phrases of one more word at least
-        counted = known.copy()
-        if not _extend(known, found):
-            return frequent
-        found = cut_lineage(count_phrases(texts, known, counted).where(F.col("f") >= least))
-        frequent = frequent.unionByName(found)
+    known = _often(texts.where(in_sample), max(2, int(least * sample)), bits_log2)
+    often = _often(texts, least, bits_log2, known)
+    return cut_lineage(_count_exactly(texts, known, often).where((F.col("f") >= least) | (F.col("phrase") == "")))
 
 
 def _joined(words: Column, begin: Column | int, length: Column) -> Column:

@@ -86,3 +86,12 @@ def test_score_is_exact_beyond_64_bits(spark):
     rows = [("en", "a b", big), ("en", "a", big), ("en", "b", big + 1)]
     row = phrases.scored(spark.createDataFrame(rows, "lang string, phrase string, f bigint")).first()
     assert row["score"] == 2_000_000 * big // (2 * big + 1)
+
+
+def test_two_passes_suffice_whatever_the_sample_missed(spark, monkeypatch):
+    docs = spark.createDataFrame([("en", "one two three four, " * 40)], "lang string, text string")
+    passes, read = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, *args, **more: passes.append(1) or read(self, *args, **more))
+    found = phrases.frequent_phrases(docs, sample=0.0, bits_log2=18)
+    assert len(passes) == 3  # the sample and two passes over all texts
+    assert {(r["phrase"], r["f"]) for r in found.collect()} >= {("one two three four", 40), ("", 160)}
