@@ -111,23 +111,28 @@ def look_up(docs: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def mark_duplicates(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
-    """Index ``docs`` in the shared checkpoint folder and look every row up."""
+def _index_in_checkpoint_folder(docs: DataFrame, capacity: int) -> DataFrame:
     path = f"{ensure_checkpoint_dir(docs.sparkSession)}/text-index-{uuid.uuid4().hex}"
     build_index(docs, path, capacity)
-    return look_up(docs, read_index(docs.sparkSession, path))
+    return read_index(docs.sparkSession, path)
+
+
+def mark_duplicates(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
+    """Index ``docs`` in the shared checkpoint folder and look every row up."""
+    return look_up(docs, _index_in_checkpoint_folder(docs, capacity))
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
+def distinct_documents(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
     """The rows of ``docs`` that stay, one per distinct text, with all their
-    columns.  Owner tasks chain and compare texts as for the index and hand on
-    the surviving row itself, so texts are shuffled once."""
-    row = F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text"],
-                   docs["text"].isNull().alias("no_text"))
-    rank = F.struct(docs["doc_id"].isNotNull().alias("known"), docs["doc_id"].alias("id"))
-    keyed = docs.select(F.xxhash64(_text(docs)).alias("key"), _text(docs).alias("text"), rank.alias("rank"), row.alias("row"))
-    kept = keyed.groupBy("key", "text").agg(F.max_by("row", "rank").alias("row"))
-    return kept.select(*[
-        (F.when(~F.col("row.no_text"), F.col("text")) if c == "text" else F.col(f"row.c{i}")).alias(c)
-        for i, c in enumerate(docs.columns)
-    ])
+    columns.  ``docs`` is indexed in the shared checkpoint folder, and every row
+    is looked up by its text and id, so copies spread over the tasks by their
+    ids.  Of rows that repeat both, one stays."""
+    entry = ["key", "text_sha256", "id"]
+    index = _index_in_checkpoint_folder(docs, capacity)
+    owners = index.select("key", "text_sha256", F.struct(F.col("keep_id").alias("id")).alias("id"))  # in a struct, null equals null
+    probes = docs.select(
+        F.xxhash64(_text(docs)).alias("key"), F.sha2(_text(docs), 256).alias("text_sha256"),
+        F.struct(docs["doc_id"].alias("id")).alias("id"), F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)]).alias("row"),
+    )
+    kept = probes.join(owners, entry).dropDuplicates(entry)
+    return kept.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(docs.columns)])

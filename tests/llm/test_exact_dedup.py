@@ -45,3 +45,12 @@ def test_later_batch_is_looked_up_in_the_files(documents, spark, tmp_path):
     exact_dedup.build_index(documents(ROWS), str(tmp_path / "index"), capacity=2)
     index = exact_dedup.read_index(spark, str(tmp_path / "index"))
     assert {(r["doc_id"], r["keep_id"]) for r in exact_dedup.look_up(documents([(90, "a b", "n"), (91, "new", "n")]), index).collect()} == {(90, 7)}
+
+
+def test_surviving_rows_are_found_through_the_index(documents, monkeypatch):
+    built, build = [], exact_dedup.build_index
+    monkeypatch.setattr(exact_dedup, "build_index", lambda *args: built.append(args[1]) or build(*args))
+    docs = documents([(None, "a", "x"), (None, "a", "x"), (1, "b", "x"), (None, "b", "y")])
+    kept = exact_dedup.distinct_documents(docs)
+    assert len(built) == 1
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [("a", None), ("b", 1)]
