@@ -45,6 +45,8 @@ _BREAK = re.compile(rb"[.,;:!?\n-\r]")
 #: About a million characters, up to a break.
 _PART = re.compile(f"(?s).{{1,{1 << 20}}}[^.,;:!?\n-\r]*")
 _SALTS = 64
+#: Hashes are counted by their upper 40 bits, since the rest would only fill the shuffle.
+_COUNTED = np.uint64((1 << 64) - (1 << 24))
 
 
 class _Bits:
@@ -101,6 +103,13 @@ def _texts_by_language(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _W
                 yield lang, _Words(lang, piece[0])
 
 
+def _hash_counts(hashes: np.ndarray) -> pa.RecordBatch:
+    """``hash``, cut to the bits that are counted, and ``f``, how often it occurs."""
+    codes, distinct = pd.factorize(hashes & _COUNTED)
+    counts = np.bincount(codes, minlength=len(distinct))
+    return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "f"])
+
+
 def _often(texts: DataFrame, least: int, bits_log2: int, known: _Bits | None = None) -> _Bits:
     """The phrases found ``least`` times or more, among words and the phrases
     whose parts are both in ``known`` (all phrases without it).  Phrases are
@@ -112,9 +121,7 @@ def _often(texts: DataFrame, least: int, bits_log2: int, known: _Bits | None = N
             for _, hashes, inside in words.phrases():
                 found.append(hashes[inside if held is None else inside & _both_parts(held)])
                 held = None if known is None else known.holds(hashes)
-            codes, distinct = pd.factorize(np.concatenate(found))
-            columns = [pa.array(distinct.view(np.int64)), pa.array(np.bincount(codes, minlength=len(distinct)), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["hash", "f"])
+            yield _hash_counts(np.concatenate(found))
 
     bits = _Bits(bits_log2)
     often = texts.mapInArrow(count, "hash bigint, f bigint").groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= least)

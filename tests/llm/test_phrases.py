@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lumenstat.llm import phrases, queries
@@ -95,3 +96,10 @@ def test_two_passes_suffice_whatever_the_sample_missed(spark, monkeypatch):
     found = phrases.frequent_phrases(docs, sample=0.0, bits_log2=18)
     assert len(passes) == 3  # the sample and two passes over all texts
     assert {(r["phrase"], r["f"]) for r in found.collect()} >= {("one two three four", 40), ("", 160)}
+
+
+def test_counted_hashes_are_short():
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, size=1000, dtype=np.uint64)
+    rows = phrases._hash_counts(np.concatenate([hashes, hashes])).to_pydict()
+    assert len(rows["hash"]) == 1000 and set(rows["f"]) == {2}
+    assert not any(h & 0xFFFFFF for h in rows["hash"])
