@@ -22,7 +22,7 @@ import os
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,7 @@ _PART = re.compile(f"(?s).{{1,{1 << 20}}}[{_SPACE}]*[^{_SPACE}]*")
 DICTIONARY_WORDS = 1 << 19
 _BUCKETS = 1 << 12
 _KNOWN_CHUNKS = 100_000
+_COUNTED_WORDS = 100_000
 _RARE = "|"  # stands before and after the bytes of a word to be folded
 
 
@@ -60,20 +61,37 @@ def _chunks(text: str) -> Iterator[str]:
         yield from _CHUNK.findall(part)
 
 
+def _counted(texts: Iterable[str], limit: int = _COUNTED_WORDS) -> Iterator[Counter[str]]:
+    """Occurrences of the words of all texts, in counters that are handed on at
+    about ``limit`` words, so that memory doesn't grow with the texts."""
+    split = regex.compile(WORD).findall
+    words: Counter[str] = Counter()
+    chunks: Counter[str] = Counter()
+
+    def split_chunks() -> None:
+        for chunk, n in chunks.items():
+            for word in split(chunk):
+                words[word] += n
+        chunks.clear()
+
+    for text in texts:
+        for part in _PART.findall(text):
+            chunks.update(_CHUNK.findall(part))
+            if len(chunks) >= limit:
+                split_chunks()
+                if len(words) >= limit:
+                    yield words
+                    words = Counter()
+    split_chunks()
+    yield words
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``, its number of occurrences in all texts."""
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word = regex.compile(WORD)
-        for batch in rows:
-            chunks: Counter[str] = Counter()
-            for part in slices([batch], "text"):
-                for text in part.column("text").to_pylist():
-                    chunks.update(_chunks(text))
-            words: Counter[str] = Counter()
-            for chunk, n in chunks.items():
-                for w in word.findall(chunk):
-                    words[w] += n
+        texts = (text for part in slices(rows, "text") for text in part.column("text").to_pylist())
+        for words in _counted(texts):
             columns = [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["word", "n"])
 

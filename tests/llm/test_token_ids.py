@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from lumenstat.llm import packing, queries, slices, token_ids
@@ -68,6 +70,16 @@ def test_frequent_words_stay_within_the_limit(spark):
     assert token_ids.frequent_words(counts, 100).count() == 100
 
 
+def test_words_are_counted_in_bounded_portions():
+    texts = [f"the word{i} and word{i // 2}" for i in range(5000)]
+    portions = list(token_ids._counted(iter(texts), limit=100))
+    assert max(map(len, portions)) < 300
+    total = sum(portions, Counter())
+    assert total["the"] + total[" and"] == 10_000 and total.total() == sum(
+        len(regex.findall(token_ids.WORD, text)) for text in texts
+    )
+
+
 def test_empty_table(spark, documents, ranks):
     out = token_ids.encode(documents([]), ranks)
     assert token_ids.decode(out, ranks).count() == 0
