@@ -8,7 +8,7 @@ micro-batch to :func:`_merge_batch`, which
 
 * writes the batch's quality-failed rows to ``quarantine/batch=<id>``;
 * reduces the batch's good rows to one version per key (largest file year)
-  and writes them to ``log/batch=<id>/year=<y>``.
+  and writes them to ``log/batch=<id>``.
 
 Both writes only append, tagged with the batch id (and the quarantine with an
 attempt id).  A batch re-run after a failure (Structured Streaming re-runs
@@ -60,14 +60,14 @@ def _merge_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     version = F.struct("file_year", "value", "mflag", "sflag", "obs_time")
     kept = (
         good_observations(batch)
-        .groupBy("station", "obs_date", "element")
+        .groupBy("obs_date", "station", "element")
         .agg(F.max(version).alias("_v"))
         .select(
             "station", "obs_date", "element", "_v.value", "_v.mflag", "_v.sflag", "_v.obs_time", "_v.file_year",
-            F.lit(None).cast("string").alias("qflag"), (F.col("obs_date") / 10000).cast("int").alias("year"),
+            F.lit(None).cast("string").alias("qflag"),
         )
     )
-    kept.write.mode("append").partitionBy("year").parquet(os.path.join(p["log"], f"batch={batch_id}"))
+    kept.write.mode("append").parquet(os.path.join(p["log"], f"batch={batch_id}"))
 
 
 def start_incremental_load(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int | None = None):
@@ -108,7 +108,8 @@ def read_clean_table(spark: SparkSession, state_dir: str) -> DataFrame:
     log = _paths(state_dir)["log"]
     schema = SCHEMAS["weather_obs"]
     try:
-        rows = spark.read.schema(schema).option("basePath", log).parquet(os.path.join(log, "batch=*"))
+        # at any depth: earlier versions wrote a folder for each year
+        rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(os.path.join(log, "batch=*"))
     except Exception as exc:  # no batch committed yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.plans import weather as W
 from lumenstat.plans import weather_sql as Q
+from lumenstat.streaming import weather_load
 from lumenstat.tables import SCHEMAS
 from tests.conftest import check_against_sql, sf_dir
 
@@ -75,6 +76,18 @@ def test_clean_keeps_latest_file_and_drops_bad(spark):
     assert out[0]["obs_date"] == dt.date(2017, 1, 1)
 
 
+def test_load_log_has_no_folder_for_each_year(spark, tmp_path):
+    rows = [("US1", year * 10000 + 101, "TMAX", year, None, None, "S", None, year) for year in range(1990, 2010)]
+    weather_load._merge_batch(_obs(spark, rows), 1, str(tmp_path))
+    assert not list(tmp_path.glob("log/batch=1/*/"))
+    # a log that an earlier version wrote, with a folder for each year
+    revised = [("US1", 19900101, "TMAX", 5, None, None, "S", None, 1995)]
+    _obs(spark, revised).write.parquet(f"{tmp_path}/log/batch=0/year=1990")
+    clean = weather_load.read_clean_table(spark, str(tmp_path)).collect()
+    assert {r["year"]: r["value"] for r in clean} == {year: year for year in range(1991, 2010)} | {1990: 5}
+    assert len(clean) == 20
+
+
 def test_station_parse_keeps_signs_and_short_lines(spark):
     lines = spark.createDataFrame(
         [("XX000000001 -33.5000 -101.2500 -999.9",), ("US000000002  35.0000  -90.0000   12.0 TX SAN TONIO",)],
