@@ -167,6 +167,20 @@ def test_preamble_scan_on_packed_small_files(spark, tmp_path):
     assert got == sorted((d, d + 100 * i) for i in range(3) for d in range(1, 6))
 
 
+def test_preamble_scan_leaves_lines_in_their_tasks(spark, tmp_path):
+    from lumenstat.sources.text import scan_csv_preamble
+
+    (tmp_path / "city.csv").write_text("City\nday\n1\n2\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        df = scan_csv_preamble(spark, str(tmp_path), 2, {0: ("day", "int")})
+        assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["day"] for r in df.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_pairs_of_a_dominant_basket_do_not_depend_on_blocks(spark):
     from lumenstat.operators.graph import pair_edges
 

@@ -76,6 +76,22 @@ def test_clean_keeps_latest_file_and_drops_bad(spark):
     assert out[0]["obs_date"] == dt.date(2017, 1, 1)
 
 
+def test_wide_days_take_the_latest_file_without_sorting(spark, tmp_path):
+    rows = [
+        ("US1", 20170101, "TMIN", 90, None, None, "S", None, 2017),
+        ("US1", 20170101, "TMIN", -120, None, None, "S", None, 2018),  # revision to a lower value
+        ("US1", 20170101, "TMIN", 300, None, "X", "S", None, 2019),  # failed check
+        ("US1", 20170101, "TMAX", -5, None, None, "S", None, 2018),
+        ("US1", 20170101, "TMAX", -3, None, None, "S", None, 2018),  # same file: the larger value
+        ("US1", 20170101, "PRCP", 0, None, None, "S", None, None),
+        ("US1", 20170102, "SNOW", 7, None, None, "S", None, 2017),
+    ]
+    _obs(spark, rows).write.parquet(f"{tmp_path}/weather_obs.parquet")
+    wide = W.weather_daily_wide(spark, str(tmp_path))
+    assert [tuple(r) for r in wide.collect()] == [("US1", dt.date(2017, 1, 1), -0.3, -12.0, 0.0, True)]
+    assert "SortAggregate" not in wide._jdf.queryExecution().executedPlan().toString()
+
+
 def test_load_log_has_no_folder_for_each_year(spark, tmp_path):
     rows = [("US1", year * 10000 + 101, "TMAX", year, None, None, "S", None, year) for year in range(1990, 2010)]
     weather_load._merge_batch(_obs(spark, rows), 1, str(tmp_path))
